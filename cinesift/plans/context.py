@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 import cinesift
 from cinesift.operators import catalog as cat
 from cinesift.operators import cleaning as cl
-from cinesift.session import join_path, work_root
+from cinesift.session import join_path, ship_package, work_root
 from cinesift.sources.feeds import Feeds
 from cinesift.sources.schemas import FEED_NAMES
 from cinesift.sources.sinks import TableStore, data_fingerprint
@@ -47,6 +47,7 @@ class Context:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        ship_package(spark)
         self.feeds = Feeds(spark, self.data_dir)
         key = data_fingerprint(spark, self.data_dir, FEED_NAMES) + "-" + _code_digest()
         self.root = join_path(work_root(spark), "cinesift", key)
