@@ -64,6 +64,11 @@ class Context:
     def path(self, *parts: str) -> str:
         return join_path(self.root, *parts)
 
+    def store_names(self) -> list[str]:
+        """Names of the intermediates published so far."""
+        from cinesift.sources.sinks import list_children
+        return [n for n in list_children(self.spark, self.store.root) if self.store.exists(n)]
+
     def shared(self, name: str, build) -> DataFrame:
         """A published intermediate, built on first use."""
         return self.store.get_or_build(name, build)

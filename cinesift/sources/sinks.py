@@ -134,3 +134,14 @@ def store_for(spark: SparkSession, data_dir: str, area: str, names: list[str]) -
     """The table store of one data folder inside the shared work folder."""
     root = join_path(work_root(spark), "cinesift", data_fingerprint(spark, data_dir, names), area)
     return TableStore(spark, root)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder ([] when it does not exist)."""
+    if is_local_path(path):
+        p = local_path(path)
+        return sorted(os.listdir(p)) if os.path.isdir(p) else []
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
