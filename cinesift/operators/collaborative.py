@@ -319,3 +319,95 @@ def predict_knn(pairs: DataFrame, ratings: DataFrame, neighbours: DataFrame, k:
     out = (with_stats(pairs, mu)
            .join(est.withColumnRenamed("target", "movieId"), ["feed", "userId", "movieId"], "left"))
     return out.withColumn("prediction", F.coalesce("knn", "mu")).drop("knn", "mu")
+
+
+# --------------------------------------------------------------------------- pooled ranking
+def _pool_task(pool: int | None, k: int, rank: int):
+    """Per (user block, item range block): rank each user's pool slice, keep the best k."""
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        out_cols = {"feed": pd.Series([], dtype="object"), "userId": pd.Series([], dtype="int64"),
+                    "movieId": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")}
+        users = left[left["_kind"] == "u"]
+        if users.empty or right.empty:
+            return pd.DataFrame(out_cols)
+        right = right.sort_values("idx")
+        mu = float(right["mu"].iat[0])
+        known_u = users["b_u"].notna().to_numpy()
+        bu = users["b_u"].fillna(0.0).to_numpy()
+        p = np.stack([np.asarray(x, dtype=np.float64) if x is not None else np.zeros(rank) for x in users["p"]])
+        known_i = right["b_i"].notna().to_numpy()
+        bi = right["b_i"].fillna(0.0).to_numpy()
+        q = np.stack([np.asarray(x, dtype=np.float64) if x is not None else np.zeros(rank) for x in right["q"]])
+        scores = np.clip(mu + bu[:, None] + bi[None, :] + p @ q.T, 0.5, 5.0)
+        scores = np.where(known_u[:, None] & known_i[None, :], scores, mu)
+        scores = np.round(scores, 9)
+        ukey = pd.Index(list(zip(users["feed"], users["userId"])))
+        movie_ids = right["movieId"].to_numpy(dtype=np.int64)
+        unseen = np.ones(scores.shape, dtype=bool)
+        seen = left[left["_kind"] == "s"]
+        if not seen.empty:
+            r = ukey.get_indexer(list(zip(seen["feed"], seen["userId"])))
+            c = pd.Index(movie_ids).get_indexer(seen["movieId"])
+            ok = (r >= 0) & (c >= 0)
+            unseen[r[ok], c[ok]] = False
+        # position of each unrated movie in the user's pool: earlier blocks' count + order here
+        position = users["_offset"].to_numpy()[:, None] + np.cumsum(unseen, axis=1)
+        keep = unseen if pool is None else unseen & (position <= pool)
+        scores = np.where(keep, scores, -np.inf)
+        kk = min(k, scores.shape[1])
+        order = np.lexsort((np.broadcast_to(movie_ids, scores.shape), -scores), axis=1)[:, :kk]
+        rows = np.repeat(np.arange(scores.shape[0]), kk)
+        picked = order.reshape(-1)
+        vals = scores[rows, picked]
+        ok = np.isfinite(vals)
+        return pd.DataFrame({"feed": users["feed"].to_numpy()[rows][ok],
+                             "userId": users["userId"].to_numpy(dtype=np.int64)[rows][ok],
+                             "movieId": movie_ids[picked][ok], "score": vals[ok]})
+    return run
+
+
+def pooled_top_k(users: DataFrame, items: DataFrame, seen: DataFrame, mu: DataFrame, pool: int | None,
+                 k: int = 4, rank: int = 100, block_items: int = 2048, user_block_rows: int = 4096,
+                 n_items: int | None = None, n_users: int | None = None) -> DataFrame:
+    """Each user's best ``k`` movies among their first ``pool`` unrated movies in index order.
+
+    ``items``: (movieId, idx, b_i, q) with a dense 0-based ``idx``; ``users``:
+    (feed, userId, b_u, p); ``seen``: (feed, userId, movieId, idx).  Movies are
+    cut into index ranges; a prefix of the user's seen counts per range tells
+    each task where the user's pool stands, and users are only sent to the
+    ranges their pool reaches.  ``pool=None`` ranks every unrated movie.
+    """
+    n_items = n_items if n_items is not None else items.count()
+    n_users = n_users if n_users is not None else users.count()
+    nb = blocks.block_count(n_items, block_items)
+    ub = blocks.block_count(n_users, user_block_rows)
+    seen = seen.withColumn("_j", (F.col("idx") / block_items).cast("int"))
+    counts = seen.groupBy("feed", "userId", "_j").agg(F.count(F.lit(1)).alias("_c"))
+    per_user = counts.groupBy("feed", "userId").agg(F.map_from_entries(F.collect_list(F.struct("_j", "_c"))).alias("_cm"))
+    ublock = blocks.block_of(F.xxhash64("feed", "userId"), ub)
+    spans = users.join(per_user, ["feed", "userId"], "left").select(
+        "feed", "userId", "b_u", "p", ublock.alias("_bi"),
+        F.coalesce("_cm", F.create_map().cast("map<int,bigint>")).alias("_cm"))
+    # unrated movies in ranges before j: j * size minus the seen count there
+    before = F.aggregate(F.map_entries("_cm"), F.lit(0).cast("long"),
+                         lambda acc, e: acc + F.when(e["key"] < F.col("_bj"), e["value"]).otherwise(F.lit(0)))
+    offset = (F.col("_bj") * F.lit(block_items)).cast("long") - before
+    left_users = (spans.select("*", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_bj"))
+                  .withColumn("_offset", offset))
+    if pool is not None:
+        left_users = left_users.filter(F.col("_offset") < pool)
+    left_users = left_users.select("feed", "userId", "b_u", "p", "_bi", "_bj", "_offset",
+                                   F.lit("u").alias("_kind"), F.lit(None).cast("long").alias("movieId"))
+    left_seen = (seen.join(spans.select("feed", "userId", "_bi"), ["feed", "userId"])
+                 .select("feed", "userId", F.lit(None).cast("double").alias("b_u"),
+                         F.lit(None).cast("array<double>").alias("p"), "_bi", F.col("_j").alias("_bj"),
+                         F.lit(None).cast("long").alias("_offset"), F.lit("s").alias("_kind"), "movieId"))
+    left = left_users.unionByName(left_seen)
+    right = (with_stats(items.select("movieId", "idx", "b_i", "q"), mu)
+             .withColumn("_bj", (F.col("idx") / block_items).cast("int")))
+    right = right.select("*", F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("_bi"))
+    schema = "feed string, userId long, movieId long, score double"
+    best = (left.groupBy("_bi", "_bj").cogroup(right.groupBy("_bi", "_bj"))
+            .applyInPandas(_pool_task(pool, k, rank), schema))
+    return top_n(best, ["feed", "userId"], [F.col("score").desc(), F.col("movieId").asc()], k)

@@ -137,15 +137,41 @@ def quality_split(ctx: Context) -> DataFrame:
     return ctx.shared("quality_split", lambda: sp.split_exact(quality_rows(ctx), "item_id"))
 
 
-def quality_model(ctx: Context, kind: str) -> PipelineModel:
-    path = ctx.path("models", kind)
-    marker = f"models/{kind}/_DONE"
-    if ctx.store.read_marker(f"../{marker}") is None and ctx.store.read_marker(marker) is None:
-        train = quality_split(ctx).filter(F.col("side") == "train")
+def _model_marker(kind: str) -> str:
+    return f"models/{kind}/_DONE"
+
+
+def fit_quality_models(ctx: Context, kinds=qm.MODELS) -> None:
+    """Fit and save the missing tree models, concurrently.
+
+    Each fit is a sequence of small Spark jobs over the catalog-sized
+    feature table; running the three fits from separate threads lets their
+    jobs share the executors instead of queueing one model after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    missing = [k for k in kinds if not ctx.store.read_marker(_model_marker(k))]
+    if not missing:
+        return
+    train = quality_split(ctx).filter(F.col("side") == "train").persist()
+
+    def fit(kind: str) -> None:
+        import uuid
         model = qm.fit_quality_model(train, kind)
-        model.write().overwrite().save(path)
-        ctx.store.write_marker(marker, "ok")
-    return PipelineModel.load(path)
+        path = ctx.path("models", kind, f"v-{uuid.uuid4().hex[:12]}")
+        model.write().save(path)
+        ctx.store.write_marker(_model_marker(kind), path)
+
+    with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+        for f in [pool.submit(fit, k) for k in missing]:
+            f.result()
+    train.unpersist()
+
+
+def quality_model(ctx: Context, kind: str) -> PipelineModel:
+    if not ctx.store.read_marker(_model_marker(kind)):
+        fit_quality_models(ctx)
+    return PipelineModel.load(ctx.store.read_marker(_model_marker(kind)))
 
 
 def quality_predictions(ctx: Context, kind: str) -> DataFrame:

@@ -164,30 +164,18 @@ def hit_rate_sampled_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hit_rate_unseen_job(spark: SparkSession, data_dir: str, pool: int | None = 500, k: int = 4) -> DataFrame:
-    """Factor-model hit rate over each user's first ``pool`` unrated movies."""
+    """Factor-model hit rate over each user's first ``pool`` unrated movies (index order)."""
     ctx = context(spark, data_dir)
     train, test = mj.train_side(ctx), mj.test_side(ctx)
+    model = mj.factor_model(ctx)
     relevant = test.filter(F.col("rating") >= 3.5).select(*USER, "movieId").distinct()
-    users = relevant.select(*USER).distinct()
+    users = relevant.select(*USER).distinct().join(model.users(), USER, "left")
     idx = movie_index(ctx)
-    n_train = train.join(users, USER, "left_semi").groupBy(*USER).agg(F.count(F.lit(1)).alias("_r"))
-    n_movies = idx.agg(F.count(F.lit(1)).alias("_m"))
-    bound = users.join(n_train, USER, "left").crossJoin(F.broadcast(n_movies))
-    if pool is None:
-        limit = F.col("_m") - 1
-    else:
-        limit = F.least(F.col("_m"), F.lit(pool) + F.coalesce("_r", F.lit(0))) - 1
-    cand = (bound.select(*USER, F.explode(F.sequence(F.lit(0), limit.cast("long"))).alias("idx"))
-            .join(idx, "idx")
-            .join(train.select(*USER, "movieId"), USER + ["movieId"], "left_anti"))
-    if pool is not None:
-        cand = top_n(cand, USER, [F.col("idx").asc()], pool, rank_col="_p").drop("_p")
-    scored = cf.predict_ratings(cand, mj.factor_model(ctx)) \
-        .withColumn("prediction", F.round("prediction", 9)) \
-        .join(relevant.withColumn("relevant", F.lit(True)), USER + ["movieId"], "left") \
-        .withColumn("relevant", F.coalesce("relevant", F.lit(False)))
-    ranked = top_n(scored, USER, [F.col("prediction").desc(), F.col("movieId").asc()], k)
-    hits = ranked.groupBy(*USER).agg(F.max(F.col("relevant").cast("int")).alias("_hit"))
+    items = idx.join(model.items(), "movieId", "left")
+    seen = train.select(*USER, "movieId").join(users.select(*USER), USER, "left_semi").join(idx, "movieId")
+    best = cf.pooled_top_k(users, items, seen, model.mu(), pool, k)
+    hits = (best.join(relevant.withColumn("_rel", F.lit(1)), USER + ["movieId"], "left")
+            .groupBy(*USER).agg(F.max(F.coalesce("_rel", F.lit(0))).alias("_hit")))
     totals = users.agg(F.count(F.lit(1)).alias("users"))
     out = with_stats(totals, hits.agg(F.coalesce(F.sum("_hit"), F.lit(0)).cast("long").alias("hits")))
     return out.select(F.lit(pool).cast("long").alias("pool"), "users", "hits",
