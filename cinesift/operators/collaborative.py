@@ -52,10 +52,13 @@ class FactorModel:
 
 def fit_biases(train: DataFrame, user_keys: Sequence[str] = USER, item_key: str = "movieId",
                iterations: int = 3, reg_user: float = 10.0, reg_item: float = 10.0,
-               checkpoint: Callable[[DataFrame], DataFrame] | None = None):
-    """Damped alternating bias estimates; returns (mu row, user biases, item biases)."""
+               checkpoint: Callable[[DataFrame], DataFrame] | None = None, mu: DataFrame | None = None):
+    """Damped alternating bias estimates; returns (mu row, user biases, item biases).
+
+    ``mu`` (a one-row frame) defaults to the mean rating of ``train``.
+    """
     user_keys = list(user_keys)
-    mu = train.agg(F.avg("rating").alias("mu"))
+    mu = mu if mu is not None else train.agg(F.avg("rating").alias("mu"))
     base = with_stats(train.select(*user_keys, item_key, "rating"), mu)
     b_u = None
     b_i = None
@@ -90,7 +93,11 @@ def fit_factors(train: DataFrame, rank: int = 100, iterations: int = 10, reg: fl
     hold = uniform(seed, "factor_validation", "feed", "userId", "movieId") < validation
     fit_rows = train.filter(~hold)
     val_rows = train.filter(hold)
-    mu, b_u, b_i = fit_biases(fit_rows, reg_user=bias_reg, reg_item=bias_reg, checkpoint=checkpoint)
+    # mu is the exact mean of every training rating, validation slice included
+    mu = train.agg(F.avg("rating").alias("mu"))
+    if checkpoint:
+        mu = checkpoint(mu)
+    mu, b_u, b_i = fit_biases(fit_rows, reg_user=bias_reg, reg_item=bias_reg, checkpoint=checkpoint, mu=mu)
     uidx = dense_index(fit_rows.withColumn("_o", F.xxhash64("feed", "userId")), list(USER), "_o")
     iidx = dense_index(fit_rows.withColumn("_o", F.xxhash64("movieId")), ["movieId"], "_o")
     if checkpoint:
@@ -264,9 +271,21 @@ def _corating_task(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     r, c = np.nonzero(n)
     a = a_ids.to_numpy()[r]
     b = b_ids.to_numpy()[c]
-    keep = a < b
-    return pd.DataFrame({"item_a": a[keep], "item_b": b[keep], "n": n[r, c][keep].astype(np.int64),
-                         "s_ab": s_ab[r, c][keep], "s_aa": s_aa[r, c][keep], "s_bb": s_bb[r, c][keep]})
+    sa, sb = s_aa[r, c], s_bb[r, c]
+    diagonal = int(left["_bi"].iat[0]) == int(left["_bj"].iat[0])
+    if diagonal:
+        # both orientations of every pair are present; keep one
+        keep = a < b
+        a, b, sa, sb = a[keep], b[keep], sa[keep], sb[keep]
+        n_ab, s = n[r, c][keep], s_ab[r, c][keep]
+    else:
+        # each pair appears once; orient it as (smaller id, larger id)
+        swap = a > b
+        a, b = np.where(swap, b, a), np.where(swap, a, b)
+        sa, sb = np.where(swap, sb, sa), np.where(swap, sa, sb)
+        n_ab, s = n[r, c], s_ab[r, c]
+    return pd.DataFrame({"item_a": a, "item_b": b, "n": n_ab.astype(np.int64),
+                         "s_ab": s, "s_aa": sa, "s_bb": sb})
 
 
 def item_neighbors(ratings: DataFrame, item_block_rows: int = 512, rater_block_rows: int = 2048,
