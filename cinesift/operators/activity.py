@@ -120,9 +120,18 @@ def _history_rows(epoched: DataFrame) -> DataFrame:
         F.when(rated, F.col("_last_rate.t")).otherwise(F.lit(None).cast("timestamp")).alias("rated_at"))
 
 
-def history_state(valid: DataFrame) -> DataFrame:
-    """Viewing history after the last event: rows of each user's last epoch."""
-    epoched = with_epochs(valid.filter(F.col("op").isin("watch", "rate", "purge")))
+def history_epochs(valid: DataFrame) -> DataFrame:
+    """Watch, rate and purge events tagged with their purge epoch."""
+    return with_epochs(valid.filter(F.col("op").isin("watch", "rate", "purge")))
+
+
+def history_state(valid: DataFrame, epoched: DataFrame | None = None) -> DataFrame:
+    """Viewing history after the last event: rows of each user's last epoch.
+
+    ``epoched`` (from :func:`history_epochs`) may be passed when it is
+    already materialised, so the events are not re-read and re-tagged.
+    """
+    epoched = epoched if epoched is not None else history_epochs(valid)
     rows = _history_rows(epoched)
     last = epoched.groupBy("user_id").agg(
         F.sum((F.col("op") == "purge").cast("long")).alias("_purges"))
@@ -130,9 +139,9 @@ def history_state(valid: DataFrame) -> DataFrame:
     return current.select("row_id", "user_id", "movie_id", "title", "rating", "watched_at", "rated_at")
 
 
-def purge_history(valid: DataFrame) -> DataFrame:
+def purge_history(valid: DataFrame, epoched: DataFrame | None = None) -> DataFrame:
     """For every valid purge, the number of history rows it deleted."""
-    epoched = with_epochs(valid.filter(F.col("op").isin("watch", "rate", "purge")))
+    epoched = epoched if epoched is not None else history_epochs(valid)
     created = _history_rows(epoched).groupBy("user_id", "epoch").agg(F.count(F.lit(1)).alias("deleted"))
     purges = epoched.filter(F.col("op") == "purge").select("event_id", "user_id", "ts", "epoch")
     return (purges.join(created, ["user_id", "epoch"], "left")

@@ -14,9 +14,14 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.shared("valid_events", lambda: act.valid_events(ctx.feeds.activity_events))
 
 
+def _epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = context(spark, data_dir)
+    return ctx.shared("activity_epochs", lambda: act.history_epochs(_valid(spark, data_dir)))
+
+
 def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    return ctx.shared("history_state", lambda: act.history_state(_valid(spark, data_dir)))
+    return ctx.shared("history_state", lambda: act.history_state(None, _epochs(spark, data_dir)))
 
 
 def validate_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def user_history_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return act.purge_history(_valid(spark, data_dir))
+    return act.purge_history(None, _epochs(spark, data_dir))
 
 
 def user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
