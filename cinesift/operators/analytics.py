@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,22 +165,80 @@ def score_density(master: DataFrame, bins: int = 40, x: str = "vote_average",
     return j.groupBy(xb.alias("x_bin"), yb.alias("y_bin")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),
+                    accuracy: int = 20000) -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) per column.
+
+    Returns (column_name, q: array<double>) without holding a column's values
+    in one buffer.  Pass 1 brackets each target rank with ``percentile_approx``
+    (rank error at most n / accuracy); pass 2 counts the rows below each
+    bracket and collapses the rows inside it to (value, count); a running sum
+    over those few distinct values finds the exact order statistics.  A
+    bracket that misses its ranks falls back to the whole column's distinct
+    values for that quantile, which is still exact.
+    """
+    eps = 2.0 / accuracy
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
+                      for c in cols])
+    long = df.select(F.explode(cells).alias("x")).select("x.column_name", "x.v").filter(F.col("v").isNotNull())
+    lows = [max(p - eps, 0.0) for p in probs]
+    highs = [min(p + eps, 1.0) for p in probs]
+    brackets = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", lows, accuracy).alias("lo_v"),
+        F.percentile_approx("v", highs, accuracy).alias("hi_v"))
+    targets = brackets.select(
+        "column_name", "n", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("pi", "p"),
+        "lo_v", "hi_v")
+    targets = targets.select(
+        "column_name", "n", "pi", "p",
+        F.col("lo_v")[F.col("pi")].alias("L"), F.col("hi_v")[F.col("pi")].alias("U"),
+        ((F.col("n") - 1) * F.col("p")).alias("h"))
+    first = _pick_quantiles(long, targets)
+    good = first.filter(F.col("q").isNotNull() & (F.col("below") <= F.floor("h")))
+    # a bracket that missed its ranks is redone over the whole column (still exact)
+    missed = (targets.join(good.select("column_name", "pi"), ["column_name", "pi"], "left_anti")
+              .withColumn("L", F.lit(float("-inf"))).withColumn("U", F.lit(float("inf"))))
+    allq = good.select("column_name", "pi", "q").unionByName(
+        _pick_quantiles(long, missed).select("column_name", "pi", "q"))
+    return allq.groupBy("column_name").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pi", "q"))), lambda x: x["q"]).alias("q"))
+
+
+def _pick_quantiles(long: DataFrame, targets: DataFrame) -> DataFrame:
+    """Order statistics floor(h) and ceil(h) of each target from its bracket [L, U]."""
+    joined = long.join(F.broadcast(targets.select("column_name", "pi", "L", "U")), "column_name")
+    below = joined.groupBy("column_name", "pi").agg(F.count_if(F.col("v") < F.col("L")).alias("below"))
+    inside = (joined.filter((F.col("v") >= F.col("L")) & (F.col("v") <= F.col("U")))
+              .groupBy("column_name", "pi", "v").agg(F.count(F.lit(1)).alias("c")))
+    running = Window.partitionBy("column_name", "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (inside.join(below, ["column_name", "pi"]).join(targets.select("column_name", "pi", "h"),
+                                                             ["column_name", "pi"])
+              .withColumn("_end", F.col("below") + F.sum("c").over(running)))  # ranks below _end are <= v
+    picks = ranked.groupBy("column_name", "pi").agg(
+        F.min_by("v", F.when(F.col("_end") > F.floor("h"), F.col("v"))).alias("x_lo"),
+        F.min_by("v", F.when(F.col("_end") > F.ceil("h"), F.col("v"))).alias("x_hi"),
+        F.first("h").alias("h"), F.first("below").alias("below"))
+    return picks.withColumn("q", F.col("x_lo") + (F.col("h") - F.floor("h")) * (F.col("x_hi") - F.col("x_lo")))
+
+
 def profile_table(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Per column: type, nulls and, for numbers, count, moments, min, quartiles, max.
 
-    All columns are profiled in one wide aggregation and then unpivoted.
-    Quartiles are exact, interpolated between order statistics.
+    Counts and moments come from one wide aggregation, unpivoted to one row
+    per column; quartiles are exact (see :func:`exact_quantiles`).
     """
     aggs, rows = [], []
+    numeric_cols = []
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"nn{i}"))
         numeric = isinstance(field.dataType, NUMERIC_TYPES)
         if numeric:
+            numeric_cols.append(field.name)
             d = c.cast("double")
             aggs += [F.count(d).alias(f"n{i}"), F.avg(d).alias(f"mean{i}"), F.stddev_samp(d).alias(f"std{i}"),
-                     F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}"),
-                     F.percentile(d, list(probs)).alias(f"q{i}")]
+                     F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}")]
         nul = F.lit(None).cast("double")
         rows.append(F.struct(
             F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
@@ -189,11 +247,15 @@ def profile_table(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) ->
             (F.col(f"mean{i}") if numeric else nul).alias("mean"),
             (F.col(f"std{i}") if numeric else nul).alias("std"),
             (F.col(f"min{i}") if numeric else nul).alias("min"),
-            (F.col(f"q{i}")[0] if numeric else nul).alias("q25"),
-            (F.col(f"q{i}")[1] if numeric else nul).alias("q50"),
-            (F.col(f"q{i}")[2] if numeric else nul).alias("q75"),
             (F.col(f"max{i}") if numeric else nul).alias("max")))
-    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    base = df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    quart = exact_quantiles(df, numeric_cols, probs) if numeric_cols else None
+    if quart is None:
+        out = base.withColumn("q", F.lit(None).cast("array<double>"))
+    else:
+        out = base.join(quart, "column_name", "left")
+    return out.select("column_name", "data_type", "n_null", "n", "mean", "std", "min",
+                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
 
 
 def dataset_inventory(spark: SparkSession, tables: dict[str, DataFrame | None],
