@@ -288,7 +288,7 @@ def _corating_task(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
                          "s_ab": s, "s_aa": sa, "s_bb": sb})
 
 
-def item_neighbors(ratings: DataFrame, item_block_rows: int = 512, rater_block_rows: int = 2048,
+def item_neighbors(ratings: DataFrame, item_block_rows: int = 1024, rater_block_rows: int = 4096,
                    n_items: int | None = None, n_raters: int | None = None) -> DataFrame:
     """Cosine of every co-rated movie pair over its common raters only.
 

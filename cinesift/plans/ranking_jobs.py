@@ -10,7 +10,7 @@ from cinesift.operators import evaluation as ev
 from cinesift.operators import ranking as rk
 from cinesift.operators.common import top_n, with_stats
 from cinesift.plans import model_jobs as mj
-from cinesift.plans.content_jobs import neighbours, vectors
+from cinesift.plans.content_jobs import neighbours
 from cinesift.plans.context import Context, context
 
 USER = ["feed", "userId"]
@@ -137,7 +137,7 @@ def movie_index(ctx: Context) -> DataFrame:
 
 def candidates(ctx: Context) -> DataFrame:
     return ctx.shared("evaluation_candidates", lambda: ev.evaluation_candidates(
-        mj.train_side(ctx), mj.test_side(ctx), movie_index(ctx)))
+        mj.train_side(ctx), mj.test_side(ctx), movie_index(ctx), materialize=lambda df: df.checkpoint()))
 
 
 def evaluation_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,8 @@ def tune_blend_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     train = mj.train_side(ctx)
     hold = uniform(42, "factor_validation", "feed", "userId", "movieId") < 0.05
-    cand = ev.evaluation_candidates(train.filter(~hold), train.filter(hold), movie_index(ctx))
+    cand = ev.evaluation_candidates(train.filter(~hold), train.filter(hold), movie_index(ctx),
+                                    materialize=lambda df: df.checkpoint())
     scored = ctx.shared("tuning_scored_candidates", lambda: score_candidates(ctx, cand))
     if not ctx.store.exists("tuning_baselines"):
         pop = ctx.ratings().groupBy("movieId").agg(F.count(F.lit(1)).alias("popularity"))
