@@ -32,6 +32,8 @@ FEATURES = ("budget", "revenue", "runtime", "popularity", "rating_count", "ratin
 MODELS = ("forest", "boosted_deep", "boosted")
 BLEND_WEIGHTS = {"forest": 0.40, "boosted_deep": 0.35, "boosted": 0.25}
 UNKNOWN_SCORE = 5.5
+ROWS_PER_PARTITION = 250_000
+MAX_MEMORY_MB = 1024  # histogram memory per pass; more tree nodes are split per pass
 
 
 def quality_features(master: DataFrame, label: str = "weighted_score") -> DataFrame:
@@ -49,14 +51,17 @@ def regressor(kind: str, seed: int = 42):
     if kind == "forest":
         return RandomForestRegressor(numTrees=200, maxDepth=10, minInstancesPerNode=2,
                                      featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
+                                     maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
                                      seed=seed, featuresCol="features", labelCol="label")
     if kind == "boosted_deep":
         return GBTRegressor(maxIter=200, maxDepth=6, stepSize=0.025, subsamplingRate=0.8,
                             featureSubsetStrategy="0.8", minInstancesPerNode=2, minInfoGain=1e-6,
+                            maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
                             seed=seed, featuresCol="features", labelCol="label")
     if kind == "boosted":
         return GBTRegressor(maxIter=150, maxDepth=5, stepSize=0.025, subsamplingRate=0.8,
-                            minInstancesPerNode=2, seed=seed, featuresCol="features", labelCol="label")
+                            minInstancesPerNode=2, maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
+                            seed=seed, featuresCol="features", labelCol="label")
     raise ValueError(f"unknown model {kind!r}")
 
 

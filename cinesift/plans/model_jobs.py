@@ -153,7 +153,11 @@ def fit_quality_models(ctx: Context, kinds=qm.MODELS) -> None:
     missing = [k for k in kinds if not ctx.store.read_marker(_model_marker(k))]
     if not missing:
         return
-    train = quality_split(ctx).filter(F.col("side") == "train").persist()
+    train = quality_split(ctx).filter(F.col("side") == "train")
+    # boosting runs a few small jobs per round; partitions sized to the rows
+    # (not to the cluster) keep per-task overhead from dominating
+    rows = train.count()
+    train = train.coalesce(max(1, -(-rows // qm.ROWS_PER_PARTITION))).persist()
 
     def fit(kind: str) -> None:
         import uuid

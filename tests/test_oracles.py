@@ -20,6 +20,10 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = pd.to_datetime(df[c])
             df[c] = s.dt.tz_convert("UTC").dt.tz_localize(None) if s.dt.tz is not None else s
             df[c] = df[c].astype("datetime64[us]")
+    for c in df.columns:
+        if df[c].dtype == object:
+            df[c] = df[c].map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes))
+                              else v)
     df = df.astype(object).where(df.notna(), None)
     return df.sort_values(list(df.columns), key=lambda s: s.map(repr)).reset_index(drop=True)
 
