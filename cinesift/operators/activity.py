@@ -161,12 +161,30 @@ def recent_history(state: DataFrame, n: int = 20) -> DataFrame:
                          "watched_at")
 
 
+def rank_newest_first(df: DataFrame, key: str, time_col: str, tie_col: str, bucket: str = "day") -> DataFrame:
+    """Add ``rank``: 1-based position per ``key`` by ``time_col`` descending (nulls last), ties by ``tie_col``.
+
+    Two-level numbering so one very active key is not ranked in one task:
+    row counts per (key, day) and a prefix over the key's days give each
+    day's offset; a window inside each (key, day) numbers its rows.
+    """
+    # rows without a time share one bucket that sorts after every real day
+    b = F.coalesce(F.date_trunc(bucket, time_col), F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    tagged = df.withColumn("_day", b)
+    sizes = tagged.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    later = Window.partitionBy(key).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, "_day", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(key, "_day").orderBy(F.col(time_col).desc_nulls_last(), F.col(tie_col).desc())
+    numbered = tagged.withColumn("_r", F.row_number().over(inner))
+    return (numbered.join(offsets, [key, "_day"])
+            .withColumn("rank", (F.col("_offset") + F.col("_r")).cast("int"))
+            .drop("_day", "_r", "_offset"))
+
+
 def rated_items(state: DataFrame) -> DataFrame:
     """Rows with a rating, newest rating first, ranked per user."""
-    w = Window.partitionBy("user_id").orderBy(F.col("rated_at").desc_nulls_last(), F.col("row_id").desc())
-    return (state.filter(F.col("rating").isNotNull())
-            .select("user_id", F.row_number().over(w).cast("int").alias("rank"), "row_id", "movie_id",
-                    "rating", "rated_at"))
+    ranked = rank_newest_first(state.filter(F.col("rating").isNotNull()), "user_id", "rated_at", "row_id")
+    return ranked.select("user_id", "rank", "row_id", "movie_id", "rating", "rated_at")
 
 
 def user_stats(profiles: DataFrame, state: DataFrame) -> DataFrame:
