@@ -107,8 +107,11 @@ def fit_factors(train: DataFrame, rank: int = 100, iterations: int = 10, reg: fl
              .join(iidx.withColumnRenamed("idx", "i"), "movieId")
              .select(F.col("u").cast("int"), F.col("i").cast("int"),
                      (F.col("rating") - F.col("mu") - F.col("b_u") - F.col("b_i")).alias("r")))
+    # one ALS block per core of the cluster: every solve step uses all executors
+    n_blocks = max(1, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="r",
-              seed=seed, coldStartStrategy="nan", checkpointInterval=5, intermediateStorageLevel="MEMORY_AND_DISK")
+              seed=seed, coldStartStrategy="nan", checkpointInterval=5, intermediateStorageLevel="MEMORY_AND_DISK",
+              numUserBlocks=n_blocks, numItemBlocks=n_blocks)
     model = als.fit(resid)
     to_double = F.transform("features", lambda x: x.cast("double"))
     pu = model.userFactors.select(F.col("id").alias("u"), to_double.alias("p"))
