@@ -30,10 +30,15 @@ def build_soup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill cast lists from the credits feed and republish the master."""
+    """Backfill cast lists from the credits feed and republish the master.
+
+    The refresh is idempotent: rebuilding from the same credits gives the
+    same table, so later readers of the master see identical rows.
+    """
     ctx = context(spark, data_dir)
-    refreshed = cat.refresh_cast(ctx.master(), ctx.feeds.movie_credits)
-    published = ctx.store.publish("master_refreshed", refreshed)
+    refreshed = cat.refresh_cast(ctx.master(), ctx.feeds.movie_credits).persist()
+    published = ctx.store.publish("master", refreshed)
+    refreshed.unpersist()
     return published.select("item_id", "cast_list", "soup")
 
 

@@ -153,15 +153,17 @@ def fit_quality_models(ctx: Context, kinds=qm.MODELS) -> None:
     missing = [k for k in kinds if not ctx.store.read_marker(_model_marker(k))]
     if not missing:
         return
-    train = quality_split(ctx).filter(F.col("side") == "train")
-    # boosting runs a few small jobs per round; partitions sized to the rows
-    # (not to the cluster) keep per-task overhead from dominating
+    train = quality_split(ctx).filter(F.col("side") == "train").persist()
+    # boosting runs a few small jobs per round, so its input is cut into
+    # partitions sized to the rows (not to the cluster) to keep per-task
+    # overhead from dominating; the forest grows its trees in parallel and
+    # keeps the full partitioning
     rows = train.count()
-    train = train.coalesce(max(1, -(-rows // qm.ROWS_PER_PARTITION))).persist()
+    boost_input = train.coalesce(max(1, -(-rows // qm.ROWS_PER_PARTITION))).persist()
 
     def fit(kind: str) -> None:
         import uuid
-        model = qm.fit_quality_model(train, kind)
+        model = qm.fit_quality_model(train if kind == "forest" else boost_input, kind)
         path = ctx.path("models", kind, f"v-{uuid.uuid4().hex[:12]}")
         model.write().save(path)
         ctx.store.write_marker(_model_marker(kind), path)
@@ -170,6 +172,7 @@ def fit_quality_models(ctx: Context, kinds=qm.MODELS) -> None:
         for f in [pool.submit(fit, k) for k in missing]:
             f.result()
     train.unpersist()
+    boost_input.unpersist()
 
 
 def quality_model(ctx: Context, kind: str) -> PipelineModel:

@@ -127,7 +127,8 @@ def recommend_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid = req.filter(F.col("mode") == "invalid").select(
         "user_id", "title", "mode", F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("double").alias("blend_score"))
-    return served.select(*out_cols).unionByName(collab.select(*out_cols)).unionByName(invalid)
+    results = served.select(*out_cols).unionByName(collab.select(*out_cols)).unionByName(invalid)
+    return ctx.shared("recommendation_requests", lambda: results)
 
 
 # --------------------------------------------------------------------------- evaluation
