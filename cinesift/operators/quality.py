@@ -1,8 +1,8 @@
 """Title-quality models: features, exact split, three tree models and the blend.
 
 Three Spark ML regressors predict the weighted score from ten numeric
-catalog attributes.  Settings follow the original model family where Spark
-has an equivalent and the nearest available option where it does not:
+catalog attributes.  Each uses its standard configuration for this job, and
+where Spark lacks an option the nearest available one:
 
 * forest: 200 trees, depth 10, at least 2 rows per leaf, all features per
   split (regression forests consider every feature), seed 42.  Spark has

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of the checkable jobs.
+"""Result SQL (DuckDB dialect): each file states what one checkable job returns.
 
 Each ``<job>.sql`` file computes the job's result directly from the raw
 feeds, registered as views under their feed names.  The test suite runs

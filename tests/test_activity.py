@@ -1,4 +1,4 @@
-"""Activity folds against a sequential, one-event-at-a-time reference fold."""
+"""Activity folds against a sequential fold that applies one event at a time."""
 
 import datetime as dt
 

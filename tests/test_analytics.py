@@ -10,6 +10,7 @@ from cinesift.functions import literals
 
 
 def test_weighted_score_golden(spark):
+    # made-up vote counts and averages for the test
     df = spark.createDataFrame([(20.0, 9.0), (100.0, 8.0), (400.0, 7.0), (1000.0, 6.0)],
                                "vote_count double, vote_average double")
     got = sorted(r.weighted_score for r in cl.weighted_score(df).collect())
@@ -36,6 +37,7 @@ def test_exact_quantiles_match_numpy(spark):
 
 
 def test_ratings_golden(spark):
+    # made-up rating rows for the test, including a bad rating and a null
     rows = [(1, "f", 1, 10, "3"), (2, "f", 1, 10, "1"), (3, "f", 2, 10, "4"), (4, "f", 3, 10, None),
             (5, "f", 3, 10, "5"), (6, "f", 4, 10, "bad"), (7, "f", 4, 10, "2"), (8, "f", 1, 11, "2")]
     raw = spark.createDataFrame(rows, "line_no long, feed string, userId long, movieId long, rating string")

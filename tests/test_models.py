@@ -46,6 +46,7 @@ def test_factor_model_beats_baselines(spark, planted):
 
 
 def test_prediction_rules(spark):
+    # a made-up two-factor model for the test
     rows = spark.createDataFrame(
         [("user", "f", 1, 0.2, [1.0, 0.5]), ("item", None, 10, -0.1, [0.4, 0.2]),
          ("item", None, 11, -0.1, [2.0, 2.0]), ("global", None, None, 3.5, None)],
@@ -73,6 +74,7 @@ def _brute_scores(users, items, mu):
 
 @pytest.mark.parametrize("pool", [3, None])
 def test_pooled_top_k_matches_brute_force(spark, pool):
+    # made-up factors and seen movies for the test
     rng = np.random.default_rng(3)
     users = pd.DataFrame({"feed": ["f"] * 6, "userId": list(range(6)),
                           "b_u": [0.1, -0.2, None, 0.0, 0.3, -0.1],
@@ -100,6 +102,7 @@ def test_pooled_top_k_matches_brute_force(spark, pool):
 
 
 def test_blocked_user_item_scores_match_brute_force(spark):
+    # made-up factors for the test
     rng = np.random.default_rng(5)
     users = pd.DataFrame({"feed": ["a", "b", "a", "b", "a"], "userId": [1, 1, 2, 3, 4],
                           "b_u": [0.1, None, -0.4, 0.2, 0.0], "p": [[float(x) for x in rng.normal(0, 1, 3)] for _ in range(5)]})
@@ -117,6 +120,7 @@ def test_blocked_user_item_scores_match_brute_force(spark):
 
 
 def test_item_neighbors_match_brute_force(spark):
+    # made-up ratings for the test
     rows = [("f", 1, 10, 4.0), ("f", 1, 11, 3.0), ("f", 2, 10, 5.0), ("f", 2, 11, 1.0), ("f", 2, 12, 2.0),
             ("g", 1, 11, 2.5), ("g", 1, 12, 4.5), ("f", 3, 12, 3.0)]
     df = spark.createDataFrame(rows, "feed string, userId long, movieId long, rating double")

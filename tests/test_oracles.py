@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL, run by DuckDB over the same raw feeds."""
+"""Spark jobs against their result SQL, run by DuckDB over the same raw feeds."""
 
 import math
 
@@ -46,7 +46,7 @@ def duck(sf01):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, sf01, duck, name):
+def test_job_matches_result_sql(spark, sf01, duck, name):
     want = duck.execute(ORACLES[name]).fetchdf()
     got = JOBS[name](spark, sf01).toPandas()
     assert list(got.columns) == list(want.columns)
