@@ -116,8 +116,21 @@ def fit_factors(train: DataFrame, rank: int = 100, iterations: int = 10, reg: fl
     to_double = F.transform("features", lambda x: x.cast("double"))
     pu = model.userFactors.select(F.col("id").alias("u"), to_double.alias("p"))
     qi = model.itemFactors.select(F.col("id").alias("i"), to_double.alias("q"))
-    users = b_u.join(uidx.withColumnRenamed("idx", "u"), list(USER)).join(pu, "u", "left")
-    items = b_i.join(iidx.withColumnRenamed("idx", "i"), "movieId").join(qi, "i", "left")
+    users = b_u.join(uidx.withColumnRenamed("idx", "u"), list(USER)).join(pu, "u", "left").drop("u")
+    items = b_i.join(iidx.withColumnRenamed("idx", "i"), "movieId").join(qi, "i", "left").drop("i")
+    # users and movies whose every training row fell in the validation slice
+    # still belong to the model: a damped bias from their rows, no factors
+    rows = with_stats(train.select(*USER, "movieId", "rating"), mu)
+    extra_users = (rows.join(b_i, "movieId", "left").join(users.select(*USER), list(USER), "left_anti")
+                   .groupBy(*USER).agg((F.sum(F.col("rating") - F.col("mu") - F.coalesce("b_i", F.lit(0.0)))
+                                        / (F.count(F.lit(1)) + bias_reg)).alias("b_u"))
+                   .withColumn("p", F.lit(None).cast("array<double>")))
+    extra_items = (rows.join(b_u, list(USER), "left").join(items.select("movieId"), "movieId", "left_anti")
+                   .groupBy("movieId").agg((F.sum(F.col("rating") - F.col("mu") - F.coalesce("b_u", F.lit(0.0)))
+                                            / (F.count(F.lit(1)) + bias_reg)).alias("b_i"))
+                   .withColumn("q", F.lit(None).cast("array<double>")))
+    users = users.unionByName(extra_users)
+    items = items.unionByName(extra_items)
     if checkpoint:
         users, items = checkpoint(users), checkpoint(items)
     # shrink the interaction term on held-back rows

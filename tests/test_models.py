@@ -35,6 +35,9 @@ def test_factor_model_beats_baselines(spark, planted):
     model = cf.FactorModel(cf.fit_factors(train, rank=8, iterations=10, reg=0.05).persist())
     mu = model.mu().collect()[0].mu
     assert mu == pytest.approx(train.agg(F.avg("rating")).collect()[0][0])
+    # one model row per training user and per training movie
+    assert model.users().count() == train.select("feed", "userId").distinct().count()
+    assert model.items().count() == train.select("movieId").distinct().count()
 
     def rmse(df):
         return df.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).collect()[0][0]
