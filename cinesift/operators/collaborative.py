@@ -226,18 +226,87 @@ def _score_task(n: int, rank: int, mode: str, weights: tuple[float, float, float
     return run
 
 
+BROADCAST_LIMIT_BYTES = 256 << 20
+
+
+def _broadcast_score_fn(bc, n: int, rank: int, mode: str, weights, chunk: int = 256):
+    """Score each batch of users against the broadcast item arrays; keep each user's best n."""
+    w_content, w_mf, w_ens = weights
+
+    def run(batches):
+        it = bc.value
+        mu, ids, bi, known_i, q = it["mu"], it["ids"], it["b_i"], it["known"], it["q"]
+        extra = (w_content * it["weighted"] + w_ens * it["ensemble"]) if mode == "blend" else None
+        pos = {int(x): k for k, x in enumerate(ids)}
+        for pdf in batches:
+            outs = []
+            for s in range(0, len(pdf), chunk):
+                part = pdf.iloc[s:s + chunk]
+                known_u = part["b_u"].notna().to_numpy()
+                bu = part["b_u"].fillna(0.0).to_numpy()
+                p = np.stack([np.asarray(x, dtype=np.float64) if x is not None else np.zeros(rank)
+                              for x in part["p"]])
+                mf = np.clip(mu + bu[:, None] + bi[None, :] + p @ q.T, 0.5, 5.0)
+                mf = np.where(known_u[:, None] & known_i[None, :], mf, mu)
+                scores = np.round(w_mf * 2.0 * mf + extra[None, :] if extra is not None else mf, 9)
+                if "seen" in part:
+                    for r, lst in enumerate(part["seen"]):
+                        if lst is not None and len(lst):
+                            cols = [pos[int(x)] for x in lst if int(x) in pos]
+                            scores[r, cols] = -np.inf
+                k = min(n, scores.shape[1])
+                # items are sorted by id, so a stable sort breaks score ties by id
+                thr = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
+                feeds, users = part["feed"].to_numpy(), part["userId"].to_numpy()
+                for r in range(scores.shape[0]):
+                    cand = np.nonzero(scores[r] >= thr[r])[0]
+                    best = cand[np.argsort(-scores[r, cand], kind="stable")][:k]
+                    best = best[np.isfinite(scores[r, best])]
+                    outs.append(pd.DataFrame({"feed": feeds[r], "userId": users[r], "item": ids[best],
+                                              "score": scores[r, best], "rank": np.arange(1, len(best) + 1)}))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+    return run
+
+
 def score_users_items(users: DataFrame, items: DataFrame, mu: DataFrame, n: int, rank: int,
                       mode: str = "mf", weights=(0.40, 0.35, 0.25), seen: DataFrame | None = None,
                       user_block_rows: int = 4096, item_block_rows: int = 4096,
-                      n_users: int | None = None, n_items: int | None = None) -> DataFrame:
+                      n_users: int | None = None, n_items: int | None = None,
+                      broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Each user's best ``n`` items under the factor (or blend) score.
 
     ``users``: (feed, userId, b_u, p); ``items``: (item, b_i, q[, weighted,
     ensemble]); ``seen``: optional (feed, userId, item) pairs to exclude.
     Returns (feed, userId, item, score, rank) with ties broken by item id.
+
+    When the item arrays fit under ``broadcast_limit`` bytes (their size is
+    computed from the item count and rank before anything is moved), they
+    are broadcast once and every user partition is scored in place -- no
+    shuffle of users or items.  Larger item tables use the blocked product.
     """
-    n_users = n_users if n_users is not None else users.count()
     n_items = n_items if n_items is not None else items.count()
+    if n_items * (rank + 4) * 8 <= broadcast_limit:
+        spark = users.sparkSession
+        cols = ["item", "b_i", "q"] + (["weighted", "ensemble"] if mode == "blend" else [])
+        local = items.select(*cols).orderBy("item").toPandas()
+        mu_value = float(mu.collect()[0][0])
+        arrays = {"mu": mu_value, "ids": local["item"].to_numpy(dtype=np.int64),
+                  "b_i": local["b_i"].fillna(0.0).to_numpy(dtype=np.float64),
+                  "known": local["b_i"].notna().to_numpy(),
+                  "q": np.stack([np.asarray(x, dtype=np.float64) if x is not None else np.zeros(rank)
+                                 for x in local["q"]]) if len(local) else np.zeros((0, rank))}
+        if mode == "blend":
+            arrays["weighted"] = local["weighted"].to_numpy(dtype=np.float64)
+            arrays["ensemble"] = local["ensemble"].to_numpy(dtype=np.float64)
+        bc = spark.sparkContext.broadcast(arrays)
+        u = users.select("feed", "userId", "b_u", "p")
+        if seen is not None:
+            lists = seen.groupBy("feed", "userId").agg(F.collect_list("item").alias("seen"))
+            u = u.join(lists, ["feed", "userId"], "left")
+        schema = "feed string, userId long, item long, score double, rank int"
+        return u.mapInPandas(_broadcast_score_fn(bc, n, rank, mode, weights), schema)
+    n_users = n_users if n_users is not None else users.count()
     ub = blocks.block_count(n_users, user_block_rows)
     ib = blocks.block_count(n_items, item_block_rows)
     u = users.select("feed", "userId", "b_u", "p").withColumn("_kind", F.lit("u")) \

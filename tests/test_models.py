@@ -104,21 +104,29 @@ def test_pooled_top_k_matches_brute_force(spark, pool):
         assert [got.get((u, r)) for r in (1, 2)] == best
 
 
-def test_blocked_user_item_scores_match_brute_force(spark):
-    # made-up factors for the test
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+@pytest.mark.parametrize("with_seen", [False, True])
+def test_user_item_scores_match_brute_force(spark, limit, with_seen):
+    # made-up factors and seen pairs for the test
     rng = np.random.default_rng(5)
     users = pd.DataFrame({"feed": ["a", "b", "a", "b", "a"], "userId": [1, 1, 2, 3, 4],
-                          "b_u": [0.1, None, -0.4, 0.2, 0.0], "p": [[float(x) for x in rng.normal(0, 1, 3)] for _ in range(5)]})
+                          "b_u": [0.1, None, -0.4, 0.2, 0.0],
+                          "p": [[float(x) for x in rng.normal(0, 1, 3)] for _ in range(5)]})
     items = pd.DataFrame({"item": list(range(7)), "b_i": [0.1, 0.2, None, -0.2, 0.0, 0.3, -0.1],
                           "q": [[float(x) for x in rng.normal(0, 1, 3)] for _ in range(7)]})
+    seen_rows = [("a", 1, 0), ("a", 1, 5), ("b", 3, 2), ("a", 4, 6)]
+    seen = spark.createDataFrame(seen_rows, "feed string, userId long, item long") if with_seen else None
     got = cf.score_users_items(
         spark.createDataFrame(users, "feed string, userId long, b_u double, p array<double>"),
         spark.createDataFrame(items, "item long, b_i double, q array<double>"),
-        spark.createDataFrame([(3.5,)], "mu double"), n=3, rank=3, user_block_rows=2, item_block_rows=3)
+        spark.createDataFrame([(3.5,)], "mu double"), n=3, rank=3, seen=seen, user_block_rows=2,
+        item_block_rows=3, broadcast_limit=limit)
     got = {(r.feed, r.userId, r.rank): r.item for r in got.collect()}
     scores = _brute_scores(users, items.rename(columns={"item": "movieId"}), 3.5)
     for u in users.itertuples():
-        best = sorted(items.item, key=lambda m: (-scores[(u.feed, u.userId, m)], m))[:3]
+        excluded = {m for f, uid, m in seen_rows if (f, uid) == (u.feed, u.userId)} if with_seen else set()
+        cand = [m for m in items.item if m not in excluded]
+        best = sorted(cand, key=lambda m: (-scores[(u.feed, u.userId, m)], m))[:3]
         assert [got[(u.feed, u.userId, r)] for r in (1, 2, 3)] == best
 
 
