@@ -35,7 +35,9 @@ TOKEN = 64
 #: Places where a string can lead.
 PLACES = LENGTH - TOKEN + 1
 #: Different contexts of one token that a task compares by itself.
-TOKEN_CONTEXTS = 20_000
+TOKEN_CONTEXTS = 5_000
+#: Contexts that a task compares at a time, if their tokens have no more.
+TASK_CONTEXTS = 1_000
 
 
 #: Odd numbers, each the base of one polynomial hash.
@@ -194,10 +196,14 @@ def _compared_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         rows = batch.to_pandas()
         rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
-        last = int(np.searchsorted(rows["token"], rows["token"].iat[-1])) if len(rows) else 0
-        if last:
-            yield compare(rows.iloc[:last])
-        rest = rows.iloc[last:]
+        tokens = rows["token"].to_numpy()
+        edges, start = np.flatnonzero(np.diff(tokens)) + 1, 0
+        # Whole tokens at a time, so many that their strings take some tens of MB.
+        while len(edges) and edges[-1] > start:
+            stop = int(edges[max(np.searchsorted(edges, start + TASK_CONTEXTS, "right") - 1, np.searchsorted(edges, start, "right"))])
+            yield compare(rows.iloc[start:stop])
+            start = stop
+        rest = rows.iloc[start:]
     if rest is not None and len(rest):
         yield compare(rest)
 
