@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,12 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 BUCKETS = 240
 MANTISSA_BITS = 3
-BAND_BUCKETS = 6
+#: Buckets of a band.  Small sets leave many buckets empty, so that narrow bands
+#: would bring together documents with one line in common: they are hashed into
+#: buckets twice and use wide bands.  Linked documents differ less in size than
+#: the two limits, so that they always share a kind of band.
+NARROW, WIDE = 6, 12
+WIDE_BELOW, NARROW_FROM = 300, 250
 #: An estimate lies this far below the true similarity once in some hundred thousand pairs.
 MARGIN = 0.105
 #: Nodes of a band that are compared in one task.
@@ -63,8 +69,9 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
-def registers(hashes: np.ndarray) -> np.ndarray:
+def registers(hashes: np.ndarray, turn: int = 0) -> np.ndarray:
     """The compressed least hash of each bucket; 0 where a bucket is empty."""
+    hashes = mixed(hashes + np.uint64(turn)) if turn else hashes
     out = np.zeros(BUCKETS, np.uint8)
     bucket = (hashes % np.uint64(BUCKETS)).astype(int)
     rest = mixed(hashes + MIX) >> np.uint64(12)  # 52 bits, exact as a float
@@ -83,10 +90,17 @@ def chance_of_equal_bytes() -> float:
     return sum(4.0 ** -z for z in range(1, 30)) / 2 ** MANTISSA_BITS
 
 
-def bands(row: np.ndarray) -> list[int]:
-    """A number for each band of registers that is not empty, different for each band."""
-    return [xxhash.xxh3_64_intdigest(row[k:k + BAND_BUCKETS].tobytes(), seed=k) - 2 ** 63
-            for k in range(0, BUCKETS, BAND_BUCKETS) if row[k:k + BAND_BUCKETS].any()]
+def sketch(hashes: np.ndarray) -> bytes:
+    """Registers of a set; of a small one twice, by two ways of hashing."""
+    turns = (0, 1) if len(hashes) < WIDE_BELOW else (0,)
+    return b"".join(registers(hashes, turn).tobytes() for turn in turns)
+
+
+def bands(row: bytes, size: int) -> list[int]:
+    """A number for each band with a used bucket of a set of ``size`` shingles, different for each band."""
+    kinds = [(WIDE, row)] * (size < WIDE_BELOW) + [(NARROW, row[:BUCKETS])] * (size >= NARROW_FROM)
+    return [xxhash.xxh3_64_intdigest(row[k:k + width], seed=k * WIDE + width) - 2 ** 63
+            for width, row in kinds for k in range(0, len(row), width) if row[k:k + width].strip(b"\0")]
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +111,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = shingles(text.as_py())
             sizes.append(len(found))
             nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-            rows.append(registers(found).tobytes() if len(found) else None)
+            rows.append(sketch(found) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("doc_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
              pa.array(rows, pa.binary())], ["doc_id", "doc_key", "n_shingles", "node", "registers"])
@@ -106,8 +120,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, nodes = [], []
-        for node, row in zip(batch.column("node").to_pylist(), batch.column("registers").to_pylist()):
-            found = bands(np.frombuffer(row, np.uint8))
+        for node, row, size in zip(*(batch.column(c).to_pylist() for c in ("node", "registers", "n_shingles"))):
+            found = bands(row, size)
             keys += found
             nodes += [node] * len(found)
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(nodes, pa.binary())], ["band", "node"])
@@ -137,7 +151,14 @@ def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def compare(block: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
         low, high = block["low"].iat[0], block["high"].iat[0]
         nodes, components, chunks = (block[c].to_numpy() for c in ("node", "component", "chunk"))
-        rows = np.frombuffer(b"".join(block["registers"]), np.uint8).reshape(-1, BUCKETS)
+        rows = np.frombuffer(b"".join(row[:BUCKETS] for row in block["registers"]), np.uint8).reshape(-1, BUCKETS)
+        band, own = block["band"].iat[0], {}
+
+        def bands_of(i: int) -> set[int]:
+            if i not in own:
+                own[i] = set(bands(block["registers"].iat[i], int(block["n_shingles"].iat[i])))
+            return own[i]
+
         right = np.flatnonzero(chunks == high)
         for i in np.flatnonzero(chunks == low):
             others = right if only_best or low != high else right[right > i]
@@ -147,13 +168,13 @@ def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
             used = ((rows[i] > 0) | (rows[others] > 0)).sum(1)
             equal = ((rows[i] == rows[others]) & (rows[i] > 0)).sum(1)
             estimate = (equal / used - same) / (1 - same)
-            # Few buckets are used by small sets, and say less.
-            fits = estimate >= LEAST_PERCENT / 100 - np.where(used < BUCKETS / 2, 2.5, 1) * MARGIN
+            fits = estimate >= LEAST_PERCENT / 100 - MARGIN
             if only_best:
                 best = estimate.argmax()
                 chosen = others[[best]] if fits[best] else []
             else:
-                chosen = others[fits]
+                # A pair is given once, by the least of the bands that bring it together.
+                chosen = [j for j in others[fits] if min(bands_of(i) & bands_of(j)) == band]
             for j in chosen:
                 yield (nodes[i], nodes[j]) if nodes[i] < nodes[j] else (nodes[j], nodes[i])
 
@@ -192,31 +213,41 @@ def grouped(documents: DataFrame) -> DataFrame:
     sketches = stored(documents.mapInArrow(
         _sketch, "doc_id long, doc_key long, n_shingles long, node binary, registers binary"), "sketches")
     nodes = sketches.filter("node is not null").groupBy("node").agg(
-        F.first("registers").alias("registers"), F.min("doc_key").alias("doc_key"))
-    banded = stored(nodes.select("node", "registers").mapInArrow(_banded, "band long, node binary"), "bands")
-    # Copies share many bands; of bands with the same nodes one is enough.
+        F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key"))
+    banded = stored(nodes.select("node", "registers", "n_shingles").mapInArrow(_banded, "band long, node binary"), "bands")
     shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
-                                         F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).filter("n > 1")
-              .groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band", "n"))
+                                         F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).filter("n > 1"))
+    # Copies share many bands; for a first look, one of the bands with the same nodes is enough.
+    least = F.min("band").over(Window.partitionBy("n", "x", "y"))
+    shared = shared.select("band", "n", (F.col("band") == least).alias("alone"))
     chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).cast("int")
     members = stored(banded.join(shared, "band").withColumn("chunk", chunk), "band-members")
     near = stored(nodes.join(members.select("node").distinct(), "node"), "near-nodes")
 
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda text: compress((text or "").encode()))
+
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text).tobytes())
+        expand = zstandard.ZstdDecompressor().decompress
+        return texts.map(lambda text: shingles(expand(text).decode()).tobytes())
 
-    sets = stored(documents.select("doc_key", "text").join(near.select("doc_key", "node"), "doc_key")
-                  .dropDuplicates(["node"]).select("node", full_set("text").alias("shingles")), "shingle-sets")
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(near.select("node", "doc_key"), "node")
+        texts = documents.select("doc_key", packed("text").alias("packed")).join(wanted, "doc_key").dropDuplicates(["node"])
+        return stored(texts.select("node", full_set("packed").alias("shingles")), "shingle-sets")
 
     def likely(components: DataFrame, only_best: bool) -> DataFrame:
-        rows = members.join(near.join(components, "node", "left").select(
-            "node", "registers", F.coalesce("component", "node").alias("component")), "node")
+        # Registers are only sent to bands whose nodes are still apart.
+        rows = (members.filter("alone") if only_best else members).join(components, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
         apart = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-        rows = rows.join(apart.select("band"), "band")
+        rows = rows.join(apart.select("band"), "band").join(near.select("node", "registers", "n_shingles"), "node")
         other = F.col("chunk") if only_best else F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / BLOCK).cast("int") - 1))
         blocks = rows.withColumn("other", other).select("band", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
-                                                        "chunk", "node", "component", "registers")
+                                                        "chunk", "node", "component", "registers", "n_shingles")
         return (blocks.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
                 .mapInArrow(_likely_pairs(only_best), "a binary, b binary").distinct())
 
@@ -225,7 +256,7 @@ def grouped(documents: DataFrame) -> DataFrame:
     links = tried = spark.createDataFrame([], "a binary, b binary")
     for only_best in (True, False):
         tried = stored(likely(found, only_best).join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        links = stored(links.union(_confirmed(tried, sets)), "near-links")
+        links = stored(links.union(_confirmed(tried, sets_of(tried))), "near-links")
         found = stored(connected_components(links), "near-components")
     return sketches.join(found, "node", "left").select(
         "doc_id", "doc_key", "n_shingles", F.coalesce("component", "node").alias("component"))
