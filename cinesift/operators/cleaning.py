@@ -258,3 +258,32 @@ def union_ratings(feeds: DataFrame, mode: str = "first_wins", order: Sequence[st
     names = F.array(*[F.lit(f) for f in order])
     return merged.select("userId", "movieId", "rating",
                          F.try_element_at(names, F.col("_feed_rank").cast("int")).alias("feed"))
+
+
+def clean_secondary_catalog(raw: DataFrame) -> DataFrame:
+    """Second supplier's catalog, one row for each delivered row.
+
+    Lists come as JSON text; null or broken text gives an empty list.  Missing
+    money is 0, a missing runtime the median of those present.
+    """
+    def tidy(name: str):
+        return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+    def number(name: str):
+        value = F.when(tidy(name).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), tidy(name).cast("double"))
+        return F.when(F.abs(value) < float("inf"), value)
+
+    def names(column: str):
+        parsed = F.when(tidy(column).rlike(r"^\[[\s\S]*\]$"), F.from_json(column, "array<struct<name:string>>"))
+        return F.coalesce(parsed["name"], F.array().cast("array<string>"))
+
+    date = F.when(tidy("release_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(tidy("release_date"), F.lit("yyyy-MM-dd")))
+    median = raw.agg(F.percentile(number("runtime"), F.lit(0.5))).first()[0]
+    return raw.select(
+        "line_no", F.col("id").alias("item_id"), "title",
+        F.when(F.length("overview") > 0, F.col("overview")).otherwise("No description.").alias("overview"),
+        "original_language", "status", F.coalesce(F.year(date), F.lit(0)).alias("year"),
+        F.coalesce(number("runtime"), F.lit(median).cast("double")).alias("runtime"), number("popularity").alias("popularity"),
+        F.coalesce(number("budget"), F.lit(0.0)).alias("budget"), F.coalesce(number("revenue"), F.lit(0.0)).alias("revenue"),
+        number("vote_average").alias("vote_average"), number("vote_count").alias("vote_count"), names("genres").alias("genres_list"),
+        names("keywords").alias("keyword_list"), F.slice(names("production_companies"), 1, 2).alias("companies"))

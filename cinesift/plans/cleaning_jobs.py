@@ -87,3 +87,10 @@ def union_ratings_first_wins_job(spark: SparkSession, data_dir: str) -> DataFram
     ctx = context(spark, data_dir)
     return ctx.shared("ratings_first_wins", lambda: cl.union_ratings(ctx.ratings(), "first_wins")) \
         .select("userId", "movieId", "rating", "feed")
+
+
+def clean_secondary_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the second supplier's catalog; also saves the feed unchanged."""
+    ctx = context(spark, data_dir)
+    raw = ctx.shared("raw_second_catalog", lambda: spark.read.parquet(f"{ctx.data_dir}/second_catalog.parquet"))
+    return ctx.shared("clean_secondary_catalog", lambda: cl.clean_secondary_catalog(raw))
