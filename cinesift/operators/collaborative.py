@@ -2,10 +2,10 @@
 
 The factor model predicts ``mu + b_u + b_i + p_u . q_i``.  It is fitted on
 every training rating (no sampling): the biases by a few alternating
-damped-mean aggregations, then Spark ML's ALS on the residuals.  A single
-shrinkage factor for the interaction term is chosen on a seeded validation
-slice of the training rows, so the factors only contribute as much as they
-help on held-back data.
+damped-mean aggregations, then Spark ML's ALS on the residuals.  Settings are
+chosen with a second model that never saw the held-back slices of the training
+rows: a single factor shrinks the interaction term, so that the factors only
+contribute as much as they help on ratings they were not fitted on.
 
 Scoring every user against every item, and item-to-item co-rating
 similarity, are blocked products (:mod:`cinesift.operators.blocks`): bounded
@@ -80,29 +80,28 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def held_slice(number: int, share: float = 0.05, seed: int = 42) -> Column:
+    """Whether a training rating lies in the numbered slice; no two slices share a row."""
+    draw = uniform(seed, "factor_validation", "feed", "userId", "movieId")
+    return (draw >= number * share) & (draw < (number + 1) * share)
+
+
 def fit_factors(train: DataFrame, rank: int = 100, iterations: int = 10, reg: float = 0.1,
-                bias_reg: float = 10.0, validation: float = 0.05, seed: int = 42,
+                bias_reg: float = 10.0, seed: int = 42,
                 checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Fit the biased factor model on (feed, userId, movieId, rating) rows.
+    """Fit the biased factor model on every (feed, userId, movieId, rating) row of ``train``.
 
-    ALS needs 32-bit ids, so users and movies get dense indexes first.  The
-    interaction term is scaled by ``alpha``, the least-squares fit of the
-    validation residuals on ``p . q`` clipped to [0, 1] (0 means the factors
-    did not help), and the scale is folded into the stored factors.
+    ALS needs 32-bit ids, so users and movies get dense indexes first.
     """
-    hold = uniform(seed, "factor_validation", "feed", "userId", "movieId") < validation
-    fit_rows = train.filter(~hold)
-    val_rows = train.filter(hold)
-    # mu is the exact mean of every training rating, validation slice included
     mu = train.agg(F.avg("rating").alias("mu"))
     if checkpoint:
         mu = checkpoint(mu)
-    mu, b_u, b_i = fit_biases(fit_rows, reg_user=bias_reg, reg_item=bias_reg, checkpoint=checkpoint, mu=mu)
-    uidx = dense_index(fit_rows.withColumn("_o", F.xxhash64("feed", "userId")), list(USER), "_o")
-    iidx = dense_index(fit_rows.withColumn("_o", F.xxhash64("movieId")), ["movieId"], "_o")
+    mu, b_u, b_i = fit_biases(train, reg_user=bias_reg, reg_item=bias_reg, checkpoint=checkpoint, mu=mu)
+    uidx = dense_index(train.withColumn("_o", F.xxhash64("feed", "userId")), list(USER), "_o")
+    iidx = dense_index(train.withColumn("_o", F.xxhash64("movieId")), ["movieId"], "_o")
     if checkpoint:
         uidx, iidx = checkpoint(uidx), checkpoint(iidx)
-    resid = (with_stats(fit_rows, mu).join(b_u, list(USER)).join(b_i, "movieId")
+    resid = (with_stats(train, mu).join(b_u, list(USER)).join(b_i, "movieId")
              .join(uidx.withColumnRenamed("idx", "u"), list(USER))
              .join(iidx.withColumnRenamed("idx", "i"), "movieId")
              .select(F.col("u").cast("int"), F.col("i").cast("int"),
@@ -113,48 +112,35 @@ def fit_factors(train: DataFrame, rank: int = 100, iterations: int = 10, reg: fl
               seed=seed, coldStartStrategy="nan", checkpointInterval=5, intermediateStorageLevel="MEMORY_AND_DISK",
               numUserBlocks=n_blocks, numItemBlocks=n_blocks)
     model = als.fit(resid)
-    to_double = F.transform("features", lambda x: x.cast("double"))
-    pu = model.userFactors.select(F.col("id").alias("u"), to_double.alias("p"))
-    qi = model.itemFactors.select(F.col("id").alias("i"), to_double.alias("q"))
-    users = b_u.join(uidx.withColumnRenamed("idx", "u"), list(USER)).join(pu, "u", "left").drop("u")
-    items = b_i.join(iidx.withColumnRenamed("idx", "i"), "movieId").join(qi, "i", "left").drop("i")
-    # users and movies whose every training row fell in the validation slice
-    # still belong to the model: a damped bias from their rows, no factors
-    rows = with_stats(train.select(*USER, "movieId", "rating"), mu)
-    extra_users = (rows.join(b_i, "movieId", "left").join(users.select(*USER), list(USER), "left_anti")
-                   .groupBy(*USER).agg((F.sum(F.col("rating") - F.col("mu") - F.coalesce("b_i", F.lit(0.0)))
-                                        / (F.count(F.lit(1)) + bias_reg)).alias("b_u"))
-                   .withColumn("p", F.lit(None).cast("array<double>")))
-    extra_items = (rows.join(b_u, list(USER), "left").join(items.select("movieId"), "movieId", "left_anti")
-                   .groupBy("movieId").agg((F.sum(F.col("rating") - F.col("mu") - F.coalesce("b_u", F.lit(0.0)))
-                                            / (F.count(F.lit(1)) + bias_reg)).alias("b_i"))
-                   .withColumn("q", F.lit(None).cast("array<double>")))
-    users = users.unionByName(extra_users)
-    items = items.unionByName(extra_items)
-    if checkpoint:
-        users, items = checkpoint(users), checkpoint(items)
-    # shrink the interaction term on held-back rows
-    v = (with_stats(val_rows, mu).join(users, list(USER)).join(items, "movieId")
-         .filter(F.col("p").isNotNull() & F.col("q").isNotNull())
-         .select((F.col("rating") - F.col("mu") - F.col("b_u") - F.col("b_i")).alias("e"), dot(F.col("p"), F.col("q")).alias("d")))
-    alpha = v.agg(F.least(F.lit(1.0), F.greatest(F.lit(0.0),
-                  F.coalesce(F.sum(F.col("e") * F.col("d")) / F.sum(F.col("d") * F.col("d")), F.lit(0.0))))
-                  .alias("_alpha"))
-    scale = F.sqrt(F.col("_alpha"))
-    zero = F.array_repeat(F.lit(0.0), rank)
-
-    def scaled(col: str) -> Column:
-        return F.coalesce(F.transform(col, lambda x: x * scale), zero)
-
-    user_rows = with_stats(users, alpha).select(F.lit("user").alias("side"), "feed", F.col("userId").alias("id"),
-                                                F.col("b_u").alias("bias"), scaled("p").alias("factors"))
-    item_rows = with_stats(items, alpha).select(F.lit("item").alias("side"), F.lit(None).cast("string").alias("feed"),
-                                                F.col("movieId").alias("id"), F.col("b_i").alias("bias"),
-                                                scaled("q").alias("factors"))
+    factors = F.transform("features", lambda x: x.cast("double")).alias("factors")
+    users = (b_u.join(uidx, list(USER)).join(model.userFactors.select(F.col("id").alias("idx"), factors), "idx")
+             .select(F.lit("user").alias("side"), "feed", F.col("userId").alias("id"), F.col("b_u").alias("bias"), "factors"))
+    items = (b_i.join(iidx, "movieId").join(model.itemFactors.select(F.col("id").alias("idx"), factors), "idx")
+             .select(F.lit("item").alias("side"), F.lit(None).cast("string").alias("feed"),
+                     F.col("movieId").alias("id"), F.col("b_i").alias("bias"), "factors"))
     global_row = mu.select(F.lit("global").alias("side"), F.lit(None).cast("string").alias("feed"),
                            F.lit(None).cast("long").alias("id"), F.col("mu").alias("bias"),
                            F.lit(None).cast("array<double>").alias("factors"))
-    return user_rows.unionByName(item_rows).unionByName(global_row)
+    return users.unionByName(items).unionByName(global_row)
+
+
+def interaction_scale(model: FactorModel, held: DataFrame) -> DataFrame:
+    """One row ``scale`` in [0, 1]: the share of ``p . q`` that best explains ratings the model never saw.
+
+    It is the least-squares fit of what the biases leave over; 0 means that the
+    factors do not help.
+    """
+    known = (with_stats(held, model.mu()).join(model.users(), list(USER)).join(model.items(), "movieId")
+             .select((F.col("rating") - F.col("mu") - F.col("b_u") - F.col("b_i")).alias("e"),
+                     dot(F.col("p"), F.col("q")).alias("d")))
+    fit = F.try_divide(F.sum(F.col("e") * F.col("d")), F.sum(F.col("d") * F.col("d")))
+    return known.agg(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(fit, F.lit(0.0)))).alias("scale"))
+
+
+def shrink_factors(rows: DataFrame, scale: DataFrame) -> DataFrame:
+    """Model rows with ``p . q`` multiplied by ``scale``, half of it folded into each side."""
+    return with_stats(rows, scale).withColumn(
+        "factors", F.transform("factors", lambda x: x * F.sqrt("scale"))).drop("scale")
 
 
 def clip(c: Column, lo: float = 0.5, hi: float = 5.0) -> Column:

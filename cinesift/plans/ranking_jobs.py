@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinesift.functions.draws import uniform
 from cinesift.operators import collaborative as cf
 from cinesift.operators import evaluation as ev
 from cinesift.operators import ranking as rk
@@ -81,14 +82,14 @@ def fuse_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fused lists for every rating user.
 
     The content list is the nearest items (cosine) of the user's best-rated
-    catalog title; the collaborative list is the user's factor-model top
+    title among those that have neighbours; the collaborative list is the user's factor-model top
     ten mapped to catalog ids; the ensemble score is the saved quality blend.
     """
     ctx = context(spark, data_dir)
     movie_item = ctx.links.select("movieId", F.col("tmdbId").alias("item_id"))
-    rated = ctx.ratings().join(movie_item, "movieId")
-    fav = top_n(rated, USER, [F.col("rating").desc(), F.col("item_id").asc()], 1)
     nb = neighbours(spark, data_dir)
+    rated = ctx.ratings().join(movie_item.join(nb, "item_id", "left_semi"), "movieId")
+    fav = top_n(rated, USER, [F.col("rating").desc(), F.col("item_id").asc()], 1)
     content = (fav.select(F.concat_ws(":", "feed", F.col("userId").cast("string")).alias("request"),
                           F.col("item_id").alias("_seed"))
                .join(top_n(nb, ["item_id"], [F.col("similarity").desc(), F.col("other_id").asc()], 10)
@@ -145,11 +146,11 @@ def evaluation_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates(context(spark, data_dir))
 
 
-def score_candidates(ctx: Context, cand: DataFrame) -> DataFrame:
+def score_candidates(ctx: Context, cand: DataFrame, model: cf.FactorModel) -> DataFrame:
     """Add weighted, ensemble (5.5 when the movie has no catalog row) and MF signals."""
     movie_item = ctx.links.select("movieId", F.col("tmdbId").alias("item_id"))
     sc = mj.catalog_scores(ctx)
-    mf = cf.predict_ratings(cand, mj.factor_model(ctx)).withColumnRenamed("prediction", "mf")
+    mf = cf.predict_ratings(cand, model).withColumnRenamed("prediction", "mf")
     return (mf.join(movie_item, "movieId", "left").join(sc, "item_id", "left")
             .select(*USER, "movieId", "relevant",
                     F.coalesce("weighted_score", F.lit(5.5)).alias("weighted"),
@@ -158,7 +159,7 @@ def score_candidates(ctx: Context, cand: DataFrame) -> DataFrame:
 
 def hit_rate_sampled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    scored = score_candidates(ctx, candidates(ctx)) \
+    scored = score_candidates(ctx, candidates(ctx), mj.factor_model(ctx)) \
         .withColumn("blend", F.round(ev.blend_score(F.col("weighted"), F.col("mf"), F.col("ensemble")), 9))
     rate = ev.hit_rate(scored).withColumn("band", ev.hit_band(F.col("hit_rate")))
     return ctx.shared("hit_rate_sampled", lambda: rate.select("users", "hits", "hit_rate", "band"))
@@ -186,18 +187,19 @@ def hit_rate_unseen_job(spark: SparkSession, data_dir: str, pool: int | None = 5
 def tune_blend_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid search of blend weights on a validation slice of the training side.
 
-    The validation slice is the factor model's own held-back training rows
-    (never used to fit biases or factors); the reported test side is not
-    touched.  Random and popularity rankings of the same candidates are
-    published as baselines.
+    Candidates are scored by a factor model that never saw the slice, and the
+    reported test side is not touched.  Random and popularity rankings of the
+    same candidates are published as baselines.
     """
-    from cinesift.functions.draws import uniform
     ctx = context(spark, data_dir)
-    train = mj.train_side(ctx)
-    hold = uniform(42, "factor_validation", "feed", "userId", "movieId") < 0.05
-    cand = ev.evaluation_candidates(train.filter(~hold), train.filter(hold), movie_index(ctx),
-                                    materialize=lambda df: df.checkpoint())
-    scored = ctx.shared("tuning_scored_candidates", lambda: score_candidates(ctx, cand))
+
+    def build() -> DataFrame:
+        train, held = mj.train_side(ctx), cf.held_slice(mj.BLEND_SLICE)
+        cand = ev.evaluation_candidates(train.filter(~held), train.filter(held), movie_index(ctx),
+                                        materialize=lambda df: df.checkpoint())
+        return score_candidates(ctx, cand, mj.tuning_model(ctx))
+
+    scored = ctx.shared("tuning_scored_candidates", build)
     if not ctx.store.exists("tuning_baselines"):
         pop = ctx.ratings().groupBy("movieId").agg(F.count(F.lit(1)).alias("popularity"))
         base = scored.join(pop, "movieId", "left").withColumns({

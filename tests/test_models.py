@@ -48,6 +48,28 @@ def test_factor_model_beats_baselines(spark, planted):
     assert full < bias < mean
 
 
+def test_every_training_rating_counts(spark, planted):
+    """A user and a movie known from one rating each, wherever it falls, get factors of their own."""
+    single = spark.createDataFrame([("g", u, 1000 + u, 5.0) for u in range(60)], planted.schema)
+    model = cf.FactorModel(cf.fit_factors(planted.union(single), rank=4, iterations=3).persist())
+    users, items = model.users().filter("feed = 'g'"), model.items().filter("movieId >= 1000")
+    for rows, factors in ((users, "p"), (items, "q")):
+        assert rows.filter(F.exists(factors, lambda x: x != 0)).count() == 60
+
+
+def test_interaction_scale_is_fitted_on_unseen_ratings(spark):
+    # a made-up model whose p.q is twice what the ratings show
+    rows = spark.createDataFrame(
+        [("user", "f", 1, 0.0, [1.0]), ("user", "f", 2, 0.0, [-1.0]), ("item", None, 10, 0.0, [1.0]),
+         ("global", None, None, 3.0, None)], cf.MODEL_SCHEMA)
+    held = spark.createDataFrame([("f", 1, 10, 3.5), ("f", 2, 10, 2.5)], "feed string, userId long, movieId long, rating double")
+    scale = cf.interaction_scale(cf.FactorModel(rows), held)
+    assert scale.first().scale == pytest.approx(0.5)
+    got = cf.predict_ratings(held, cf.FactorModel(cf.shrink_factors(rows, scale))).collect()
+    assert [r.prediction for r in got] == pytest.approx([r.rating for r in got])
+    assert cf.interaction_scale(cf.FactorModel(rows), held.limit(0)).first().scale == 0
+
+
 def test_prediction_rules(spark):
     # a made-up two-factor model for the test
     rows = spark.createDataFrame(
