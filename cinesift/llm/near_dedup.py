@@ -40,8 +40,9 @@ MANTISSA_BITS = 3
 #: the two limits, so that they always share a kind of band.
 NARROW, WIDE = 6, 12
 WIDE_BELOW, NARROW_FROM = 300, 250
-#: An estimate lies this far below the true similarity once in some hundred thousand pairs.
-MARGIN = 0.105
+#: An estimate lies this far below the true similarity once in some hundred thousand pairs;
+#: the second margin is for two small sets, which have twice as many buckets to compare.
+MARGIN, MARGIN_OF_SMALL = 0.105, 0.075
 #: Nodes of a band that are compared in one task.
 BLOCK = 1000
 
@@ -148,10 +149,15 @@ def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
     """
     same = chance_of_equal_bytes()
 
+    def counts(row: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Buckets that either set uses, and those whose bytes are equal."""
+        return ((row > 0) | (others > 0)).sum(1), ((row == others) & (row > 0)).sum(1)
+
     def compare(block: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
         low, high = block["low"].iat[0], block["high"].iat[0]
         nodes, components, chunks = (block[c].to_numpy() for c in ("node", "component", "chunk"))
-        rows = np.frombuffer(b"".join(row[:BUCKETS] for row in block["registers"]), np.uint8).reshape(-1, BUCKETS)
+        rows = np.frombuffer(b"".join(row.ljust(2 * BUCKETS, b"\0") for row in block["registers"]), np.uint8).reshape(-1, 2 * BUCKETS)
+        small = block["registers"].str.len().to_numpy() > BUCKETS
         band, own = block["band"].iat[0], {}
 
         def bands_of(i: int) -> set[int]:
@@ -165,10 +171,14 @@ def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
             others = others[components[others] != components[i]]
             if not len(others):
                 continue
-            used = ((rows[i] > 0) | (rows[others] > 0)).sum(1)
-            equal = ((rows[i] == rows[others]) & (rows[i] > 0)).sum(1)
+            both_small = small[i] & small[others]
+            used, equal = counts(rows[i, :BUCKETS], rows[others, :BUCKETS])
+            if both_small.any():
+                more_used, more_equal = counts(rows[i, BUCKETS:], rows[others[both_small], BUCKETS:])
+                used[both_small] += more_used
+                equal[both_small] += more_equal
             estimate = (equal / used - same) / (1 - same)
-            fits = estimate >= LEAST_PERCENT / 100 - MARGIN
+            fits = estimate >= LEAST_PERCENT / 100 - np.where(both_small, MARGIN_OF_SMALL, MARGIN)
             if only_best:
                 best = estimate.argmax()
                 chosen = others[[best]] if fits[best] else []
