@@ -34,11 +34,13 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 BUCKETS = 240
 MANTISSA_BITS = 3
-#: Buckets of a band.  Small sets leave many buckets empty, so that narrow bands
-#: would bring together documents with one line in common: they are hashed into
-#: buckets twice and use wide bands.  Linked documents differ less in size than
-#: the two limits, so that they always share a kind of band.
-NARROW, WIDE = 6, 12
+#: Hashes that fill all buckets but one in some fifty sketches.
+HASHES_OF_A_SKETCH = 10 * BUCKETS
+#: Buckets of a band.  A line in common is a large share of a small set, so that
+#: narrow bands would bring many of them together: they get two sketches and wide
+#: bands.  Linked documents differ less in size than the two limits, so that they
+#: always share a kind of band.
+NARROW, WIDE = 6, 10
 WIDE_BELOW, NARROW_FROM = 300, 250
 #: An estimate lies this far below the true similarity once in some hundred thousand pairs;
 #: the second margin is for two small sets, which have twice as many buckets to compare.
@@ -49,6 +51,7 @@ BLOCK = 1000
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
 MIX = np.uint64(0x9E3779B97F4A7C15)
+EMPTY = np.uint64(2 ** 64 - 1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -71,17 +74,23 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def registers(hashes: np.ndarray, turn: int = 0) -> np.ndarray:
-    """The compressed least hash of each bucket; 0 where a bucket is empty."""
+    """The compressed least hash of each bucket; 0 where a bucket is empty, which is rare.
+
+    A small set is hashed again, round by round, until it has filled the
+    buckets; in each bucket the first round that reaches it counts.
+    """
     hashes = mixed(hashes + np.uint64(turn)) if turn else hashes
-    out = np.zeros(BUCKETS, np.uint8)
+    rounds = np.arange(-(-HASHES_OF_A_SKETCH // len(hashes)), dtype=np.uint64)[:, None]
+    hashes = mixed(hashes + rounds * MIX)
     bucket = (hashes % np.uint64(BUCKETS)).astype(int)
     rest = mixed(hashes + MIX) >> np.uint64(12)  # 52 bits, exact as a float
-    least = np.full(BUCKETS, 2.0 ** 52)
-    np.minimum.at(least, bucket, rest.astype(float))
-    used = least < 2.0 ** 52
-    fraction, exponent = np.frexp(np.maximum(least[used], 1.0))
+    least = np.full(BUCKETS, EMPTY)
+    np.minimum.at(least, bucket.ravel(), (rest + (rounds << np.uint64(52))).ravel())
+    used = least < EMPTY
+    fraction, exponent = np.frexp(np.maximum((least[used] % np.uint64(2 ** 52)).astype(float), 1.0))
     zeros = np.minimum(52 - exponent, 2 ** (8 - MANTISSA_BITS) - 2)
     mantissa = ((fraction * 2 - 1) * 2 ** MANTISSA_BITS).astype(int)
+    out = np.zeros(BUCKETS, np.uint8)
     out[used] = (zeros + 1) * 2 ** MANTISSA_BITS + mantissa
     return out
 
