@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 _OUTSIDE_QUOTES = (r"""\G((?:[^'"NTF]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|"""
                    r"""N(?!one\b)|T(?!rue\b)|F(?!alse\b))*+)""")
 
+_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+# One list and nothing else, once quoted strings are taken out; it may hold lists itself.
+_ONE_LIST = r"^\s*\[(?:[^\[\]]++|\[[^\[\]]*+\])*+\]\s*$"
+
 _RECORD_SCHEMA = "array<struct<name:string,character:string,job:string>>"
 
 
@@ -30,9 +34,14 @@ def literal_to_json(text: Column) -> Column:
     return c
 
 
+def is_one_list(text: Column) -> Column:
+    """True when the text is a list from its first bracket to its last, with nothing around it."""
+    return F.regexp_replace(text, _QUOTED, "").rlike(_ONE_LIST)
+
+
 def parse_records(text: Column) -> Column:
     """Array of (name, character, job) records, NULL when the literal is bad."""
-    return F.from_json(literal_to_json(text), _RECORD_SCHEMA)
+    return F.when(is_one_list(text), F.from_json(literal_to_json(text), _RECORD_SCHEMA))
 
 
 def parse_string_list(text: Column) -> Column:

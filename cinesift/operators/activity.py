@@ -231,3 +231,19 @@ def watchlist_summary(watchlist: DataFrame, master: DataFrame) -> DataFrame:
         F.max_by("genre", F.struct(F.col("n"), (-F.col("_seen.position")).alias("p"),
                                    (-F.col("_seen.gpos")).alias("g"))).alias("top_genre"))
     return base.join(best, "user_id", "left").select("user_id", "n_items", "mean_score", "top_genre")
+
+
+def trending_titles(watches: DataFrame, catalog: DataFrame, n: int = 20) -> DataFrame:
+    """For each week from Monday 00:00 UTC, the ``n`` catalog titles with the most viewers.
+
+    A late event counts in the week it was watched in.  Watches are first
+    counted per user, so a title that everyone watches is spread over tasks.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("watched_at") / 86400).cast("int"))
+    per_user = (watches.groupBy(F.trunc(day, "week").alias("week_start"), "movie_id", "user_id")
+                .agg(F.count(F.lit(1)).alias("watches")))
+    per_title = per_user.groupBy("week_start", "movie_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.sum("watches").alias("watches"))
+    items = catalog.select("item_id", F.col("item_id").cast("string").alias("movie_id"), "title")
+    ranked = top_n(per_title.join(items, "movie_id"), ["week_start"], [F.desc("viewers"), "item_id"], n)
+    return ranked.select("week_start", "rank", "item_id", "title", "viewers", "watches")

@@ -287,3 +287,31 @@ def clean_secondary_catalog(raw: DataFrame) -> DataFrame:
         F.coalesce(number("budget"), F.lit(0.0)).alias("budget"), F.coalesce(number("revenue"), F.lit(0.0)).alias("revenue"),
         number("vote_average").alias("vote_average"), number("vote_count").alias("vote_count"), names("genres").alias("genres_list"),
         names("keywords").alias("keyword_list"), F.slice(names("production_companies"), 1, 2).alias("companies"))
+
+
+def split_list(c: Column, separator: str) -> Column:
+    """The trimmed, non-blank elements of delimited text, in order; null text gives []."""
+    parts = F.transform(F.split(F.coalesce(c, F.lit("")), f"[{separator}]"), text.strip)
+    return F.filter(parts, lambda part: part != "")
+
+
+def normalize_genre_lists(titles: DataFrame, series: DataFrame, catalog: DataFrame,
+                          second_catalog: DataFrame) -> DataFrame:
+    """(source, title_id, genres) of every title of the four feeds, however they write genres.
+
+    Titles separate genres with pipes, series with commas, and the catalogs
+    print lists of records.  A title without genres has ``Unknown`` in the
+    title feed and an empty list elsewhere.
+    """
+    unlisted = F.col("genres").isNull() | (F.col("genres") == "(no genres listed)")
+    ids = catalog.select(whole_number(F.col("id")).alias("id"), "line_no", "genres").filter(F.col("id").isNotNull())
+
+    def rows(df: DataFrame, source: str, key: str, genres: Column) -> DataFrame:
+        return df.select(F.lit(source).alias("source"), F.col(key).cast("long").alias("title_id"), genres.alias("genres"))
+
+    return (rows(titles, "movie_titles", "movieId",
+                 F.when(unlisted, F.array(F.lit("Unknown"))).otherwise(split_list(F.col("genres"), "|")))
+            .unionAll(rows(series, "series_catalog", "anime_id", split_list(F.col("genre"), ",")))
+            .unionAll(rows(keep_first(ids, ["id"], ["line_no"]), "movie_catalog", "id", literals.names_of(F.col("genres"))))
+            .unionAll(rows(keep_first(second_catalog.select("id", "line_no", "genres"), ["id"], ["line_no"]),
+                           "second_catalog", "id", literals.names_of(F.col("genres")))))

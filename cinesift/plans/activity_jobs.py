@@ -70,3 +70,8 @@ def watchlist_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     return act.watchlist_summary(watchlist_state_job(spark, data_dir), ctx.master())
+
+
+def trending_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most watched titles of every week."""
+    return act.trending_titles(watch_history_job(spark, data_dir), context(spark, data_dir).catalog())

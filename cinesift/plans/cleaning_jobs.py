@@ -14,6 +14,10 @@ def _keep_raw_copy(ctx, name: str) -> None:
     ctx.store.get_or_build(f"raw_{name}", lambda: getattr(ctx.feeds, name))
 
 
+def _second_catalog(ctx) -> DataFrame:
+    return ctx.shared("raw_second_catalog", lambda: ctx.spark.read.parquet(f"{ctx.data_dir}/second_catalog.parquet"))
+
+
 def ingest_rating_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the three movie rating feeds into one (feed, userId, movieId) table.
 
@@ -92,5 +96,11 @@ def union_ratings_first_wins_job(spark: SparkSession, data_dir: str) -> DataFram
 def clean_secondary_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the second supplier's catalog; also saves the feed unchanged."""
     ctx = context(spark, data_dir)
-    raw = ctx.shared("raw_second_catalog", lambda: spark.read.parquet(f"{ctx.data_dir}/second_catalog.parquet"))
-    return ctx.shared("clean_secondary_catalog", lambda: cl.clean_secondary_catalog(raw))
+    return ctx.shared("clean_secondary_catalog", lambda: cl.clean_secondary_catalog(_second_catalog(ctx)))
+
+
+def normalize_genre_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One genre list for each title of every feed."""
+    ctx = context(spark, data_dir)
+    return ctx.shared("genre_lists", lambda: cl.normalize_genre_lists(
+        ctx.feeds.movie_titles, ctx.feeds.series_catalog, ctx.feeds.movie_catalog, _second_catalog(ctx)))

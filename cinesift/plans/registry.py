@@ -19,3 +19,4 @@ JOBS["offline_build"] = offline_build
 JOBS["stream_activity_state"] = activity_stream.stream_activity_state
 JOBS["stream_watch_log"] = activity_stream.stream_watch_log
 JOBS["stream_user_profiles"] = activity_stream.stream_user_profiles
+JOBS["watchlist_state_stream"] = activity_stream.watchlist_state_stream
