@@ -1,9 +1,10 @@
 """Benchmark decontamination: find test items inside training documents.
 
-A document is a candidate for an item if they share a seed: a sequence of four
-words that is rare in the corpus compared with the item's others.  The words
-around the seeds are then aligned with the item by Smith-Waterman, so that a
-copy with words changed, added or left out still scores high.
+A document is a candidate for an item if they share a seed, a sequence of four
+words.  The words around the seeds are then aligned with the item by
+Smith-Waterman, so that a copy with words changed, added or left out still
+scores high.  Only passages with too few of the item's words to reach the least
+score are left out before.
 
 The benchmark is taken in blocks of bounded size, each held by every task
 while it reads the corpus; a larger benchmark takes more passes, not more
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm.common import document_key, read_table, stored
+from cinesift.llm.common import document_key, read_table
 
 SEED_WORDS = 4
 #: Share of the best possible alignment score from which a document is contaminated.
@@ -74,9 +75,17 @@ class BenchmarkBlock:
                 self.seeds[size][code].append(number)
         self.seeds = {size: dict(found) for size, found in self.seeds.items()}
         self.codes = {size: np.sort(np.fromiter(found, np.int64)) for size, found in self.seeds.items()}
+        self.bags = [np.unique(ids, return_counts=True) for _, ids in self.items]
 
-    def candidates(self, text: str | None) -> Iterator[tuple[int, int, np.ndarray, list[int]]]:
-        """(item number, first word, word ids, seeds) of each passage that shares seeds with an item."""
+    def may_reach(self, number: int, passage: np.ndarray) -> bool:
+        """Whether a passage has enough of an item's words for the least score, in whatever order."""
+        known, counts = self.bags[number]
+        at = np.minimum(np.searchsorted(known, passage), len(known) - 1)
+        there = np.bincount(at[known[at] == passage], minlength=len(known))
+        return np.minimum(there, counts).sum() * MATCH >= LEAST_SCORE * MATCH * len(self.items[number][1])
+
+    def candidates(self, text: str | None) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(item number, first word, word ids) of each passage that shares seeds with an item."""
         ids = np.fromiter(map(self.vocabulary.get, found := words(text), [-1] * len(found)), np.int64, len(found))
         for size, codes in self.codes.items():
             at = np.flatnonzero(np.convolve(ids < 0, np.ones(size, int), "valid") == 0) if len(ids) >= size else []
@@ -87,13 +96,13 @@ class BenchmarkBlock:
             places = defaultdict(list)
             for place, code in zip(at[known].tolist(), here[known].tolist()):
                 for number in self.seeds[size][code]:
-                    places[number].append((place, code))
+                    places[number].append(place)
             for number, hits in places.items():
                 length, start = len(self.items[number][1]), 0
                 for k in range(1, len(hits) + 1):
-                    if k == len(hits) or hits[k][0] - hits[k - 1][0] > length:
-                        first = max(0, hits[start][0] - length)
-                        yield number, first, ids[first:hits[k - 1][0] + size + length], sorted({c for _, c in hits[start:k]})
+                    if k == len(hits) or hits[k] - hits[k - 1] > length:
+                        first = max(0, hits[start] - length)
+                        yield number, first, ids[first:hits[k - 1] + size + length]
                         start = k
 
 
@@ -103,46 +112,23 @@ def _search(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = BenchmarkBlock(block.value)
-        for batch in batches:
-            rows = [(doc_id, key, *hit) for doc_id, key, text in zip(*(column.to_pylist() for column in batch.columns))
-                    for hit in known.candidates(text)]
-            columns = list(zip(*rows)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
-                ["doc_id", "doc_key", "item", "first", "ids", "seeds"])
-
-    passages = stored(documents.select(F.col("doc_id").cast("long"), document_key(documents), "text").mapInArrow(
-        find, "doc_id long, doc_key long, item int, first int, ids array<long>, seeds array<long>"), "seeded-passages")
-    # No more rows than the block has seeds.
-    often = {r["seed"]: r["n"] for r in passages.select(F.explode("seeds").alias("seed")).groupBy("seed")
-             .agg(F.count("*").alias("n")).collect()}
-    frequency = documents.sparkSession.sparkContext.broadcast(often)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = BenchmarkBlock(block.value)
-        rare: dict[int, set[int]] = {}
         for batch in batches:
             rows = []
-            for r in batch.to_pylist():
-                number = r["item"]
-                item_id, item = known.items[number]
-                if number not in rare:
-                    seeds = seed_codes(item, min(SEED_WORDS, len(item))).tolist()
-                    middle = np.median([frequency.value.get(s, 0) for s in seeds])
-                    rare[number] = {s for s in seeds if frequency.value.get(s, 0) <= middle}
-                if rare[number].isdisjoint(r["seeds"]):
-                    continue
-                passage = np.array(r["ids"])
-                best, stop = align(item, passage)
-                if best >= LEAST_SCORE * MATCH * len(item):
-                    _, size = align(item[::-1], passage[:stop][::-1])
-                    rows.append((r["doc_id"], r["doc_key"], item_id, best / (MATCH * len(item)), r["first"] + stop - size, r["first"] + stop))
+            for doc_id, key, text in zip(*(column.to_pylist() for column in batch.columns)):
+                for number, first, passage in known.candidates(text):
+                    if not known.may_reach(number, passage):
+                        continue
+                    item_id, item = known.items[number]
+                    best, stop = align(item, passage)
+                    if best >= LEAST_SCORE * MATCH * len(item):
+                        _, size = align(item[::-1], passage[:stop][::-1])
+                        rows.append((doc_id, key, item_id, best / (MATCH * len(item)), first + stop - size, first + stop))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
                 pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))],
                 ["doc_id", "doc_key", "item_id", "score", "first_word", "end_word"])
 
-    return passages.mapInArrow(score, PASSAGES)
+    return documents.select(F.col("doc_id").cast("long"), document_key(documents), "text").mapInArrow(find, PASSAGES)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

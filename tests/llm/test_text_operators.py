@@ -98,6 +98,17 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r["doc_id"] for r in decontamination.remove_contaminated(documents(spark, rows), benchmark).collect()} == {3, 4, 5}
 
 
+def test_heavily_edited_items_are_found_beside_verbatim_copies(spark):
+    rng = random.Random(4)
+    item = sentence(rng, 38)
+    edited = " ".join("other" if k % 6 == 5 else w for k, w in enumerate(item.split()))
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    alone = [(1, f"{sentence(rng, 50)} {edited} {sentence(rng, 9)}"), (2, sentence(rng, 80))]
+    for rows in (alone, alone + [(10 + k, f"{sentence(rng, 5)} {item}") for k in range(5)]):
+        score = {r["doc_id"]: r["score"] for r in decontamination.find_contamination(documents(spark, rows), benchmark).collect()}
+        assert score.keys() == {i for i, _ in rows} - {2} and 0.7 < score[1] < 0.8
+
+
 def test_misspelled_terms_and_quotes():
     lexicon = toxicity.LexiconAutomaton(["horrible$", "scum$", "wretch"])
     assert [lexicon[w] for w in ("horrible", "horible", "horribel", "scun", "wretched", "wretsched", "fine", "horribl")] == [
