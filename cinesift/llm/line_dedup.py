@@ -3,9 +3,10 @@
 Every run of lines with at least fifty words holds a fingerprint: of the
 shorter runs inside it, the one with the least hash.  Equal runs so have equal
 fingerprints, and only places whose fingerprint occurs twice are looked at.
-From there a match is extended over all runs of fifty words around it, and
-every run that occurs earlier, in document order, is removed; runs that touch
-or overlap are removed as one.
+From there a match is extended over all runs of fifty words around it, the
+shortest from each line and the shortest up to each line, which together reach
+its first and its last line.  Every run that occurs earlier, in document order,
+is removed; runs that touch or overlap are removed as one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ def run_ends(words: np.ndarray, least: int) -> np.ndarray:
     return np.where(ends < len(total), ends, -1)
 
 
+def run_starts(words: np.ndarray, least: int) -> np.ndarray:
+    """For each end (exclusive) from 0 on, the start of the shortest run up to it with ``least`` words; -1 if there is none."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    return np.searchsorted(total, total - least, side="right") - 1
+
+
 def digest(lines: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(lines.tobytes()) - 2 ** 63
 
@@ -52,17 +59,22 @@ def fingerprints(lines: np.ndarray, words: np.ndarray) -> dict[int, int]:
 
 
 def runs_around(lines: np.ndarray, words: np.ndarray, places: list[int]) -> Iterator[tuple[bytes, int, int]]:
-    """Digest, start and end of each shortest fifty-word run that holds one of the fingerprints."""
-    short, ends = run_ends(words, FINGERPRINT_WORDS), run_ends(words, RUN_WORDS)
-    starts = set()
+    """Digest, start and end of each fifty-word run, shortest from its start or up to its end, that holds one of the fingerprints."""
+    short, ends, starts = run_ends(words, FINGERPRINT_WORDS), run_ends(words, RUN_WORDS), run_starts(words, RUN_WORDS)
+    runs = set()
     for place in places:
         start = place
         while start >= 0 and (ends[start] < 0 or ends[start] >= short[place]):
             if ends[start] >= 0:
-                starts.add(start)
+                runs.add((start, int(ends[start])))
             start -= 1
-    for start in sorted(starts):
-        yield xxhash.xxh3_128_digest(lines[start:ends[start]].tobytes()), start, int(ends[start])
+        end = int(short[place])
+        while end < len(starts) and starts[end] <= place:
+            if starts[end] >= 0:
+                runs.add((int(starts[end]), end))
+            end += 1
+    for start, end in sorted(runs):
+        yield xxhash.xxh3_128_digest(lines[start:end].tobytes()), start, end
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,6 +84,16 @@ def test_later_line_runs_go(spark, corpus):
         assert out[doc_id] == f"{lines[0]}\n{lines[2]}"
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    rng = random.Random(6)
+    for sizes in ((60, 10), (10, 60), (30, 10, 30), (20, 20, 20, 5, 5), (5, 55, 3, 2)):
+        passage = "\n".join(sentence(rng, n) for n in sizes)
+        own = [sentence(rng, 30) for _ in range(4)]
+        rows = [(1, f"{own[0]}\n{passage}\n{own[1]}"), (2, f"{own[2]}\n{passage}\n{own[3]}"), (3, passage)]
+        out = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_runs(documents(spark, rows)).collect()}
+        assert out == {1: rows[0][1], 2: f"{own[2]}\n{own[3]}"}
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(1)
     item = sentence(rng, 30)
