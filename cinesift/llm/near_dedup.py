@@ -15,6 +15,7 @@ No link between components is lost, and few pairs inside one are looked at.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 
@@ -30,21 +31,20 @@ from cinesift.llm.common import document_key, read_table, stored
 from cinesift.llm.components import connected_components
 
 SHINGLE_WORDS = 5
-#: Two documents are linked if 100 * |A & B| >= LEAST_PERCENT * |A | B|.
-LEAST_PERCENT = 85
+#: Two documents are linked if 100 * |A & B| >= percent * |A | B|: in the list of
+#: groups from the first percentage, and where one of each group stays from the second.
+LISTED_PERCENT, REMOVED_PERCENT = 85, 80
 BUCKETS = 240
 MANTISSA_BITS = 3
 #: Hashes that fill all buckets but one in some fifty sketches.
 HASHES_OF_A_SKETCH = 10 * BUCKETS
-#: Buckets of a band.  A line in common is a large share of a small set, so that
-#: narrow bands would bring many of them together: they get two sketches and wide
-#: bands.  Linked documents differ less in size than the two limits, so that they
-#: always share a kind of band.
-NARROW, WIDE = 6, 10
-WIDE_BELOW, NARROW_FROM = 300, 250
-#: An estimate lies this far below the true similarity once in some hundred thousand pairs;
-#: the second margin is for two small sets, which have twice as many buckets to compare.
-MARGIN, MARGIN_OF_SMALL = 0.105, 0.075
+#: Sets of fewer shingles are small.  A line in common is a large share of one, so that
+#: narrow bands would bring many of them together: they get two sketches and wide bands.
+SMALL_BELOW = 300
+#: Share of the pairs just at the threshold that may have no band in common.
+MISSED = 2e-5
+#: An estimate lies so many standard deviations below the true similarity once in some hundred thousand pairs.
+DEVIATIONS = 4.5
 #: Nodes of a band that are compared in one task.
 BLOCK = 1000
 
@@ -102,15 +102,36 @@ def chance_of_equal_bytes() -> float:
 
 def sketch(hashes: np.ndarray) -> bytes:
     """Registers of a set; of a small one twice, by two ways of hashing."""
-    turns = (0, 1) if len(hashes) < WIDE_BELOW else (0,)
+    turns = (0, 1) if len(hashes) < SMALL_BELOW else (0,)
     return b"".join(registers(hashes, turn).tobytes() for turn in turns)
 
 
-def bands(row: bytes, size: int) -> list[int]:
-    """A number for each band with a used bucket of a set of ``size`` shingles, different for each band."""
-    kinds = [(WIDE, row)] * (size < WIDE_BELOW) + [(NARROW, row[:BUCKETS])] * (size >= NARROW_FROM)
-    return [xxhash.xxh3_64_intdigest(row[k:k + width], seed=k * WIDE + width) - 2 ** 63
-            for width, row in kinds for k in range(0, len(row), width) if row[k:k + width].strip(b"\0")]
+class Threshold:
+    """Bands and margins with which pairs of at least ``percent`` similarity are found."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        same = chance_of_equal_bytes()
+        equal = percent / 100 + (1 - percent / 100) * same
+
+        def width(buckets: int) -> int:
+            """Buckets of the widest bands that miss few enough pairs."""
+            return max((w for w in range(1, BUCKETS) if BUCKETS % w == 0 and (1 - equal ** w) ** (buckets // w) <= MISSED), default=1)
+
+        def margin(buckets: int) -> float:
+            return DEVIATIONS * math.sqrt(equal * (1 - equal) / buckets) / (1 - same)
+
+        # Two small sets have twice as many buckets to compare.
+        self.narrow, self.wide = width(BUCKETS), width(2 * BUCKETS)
+        self.margin, self.margin_of_small = margin(BUCKETS), margin(2 * BUCKETS)
+        # Linked documents differ less in size than the two limits, so that they always share a kind of band.
+        self.narrow_from = SMALL_BELOW * percent // 100
+
+    def bands(self, row: bytes, size: int) -> list[int]:
+        """A number for each band with a used bucket of a set of ``size`` shingles, different for each band."""
+        kinds = [(self.wide, row)] * (size < SMALL_BELOW) + [(self.narrow, row[:BUCKETS])] * (size >= self.narrow_from)
+        return [xxhash.xxh3_64_intdigest(row[k:k + width], seed=k * BUCKETS + width) - 2 ** 63
+                for width, row in kinds for k in range(0, len(row), width) if row[k:k + width].strip(b"\0")]
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,14 +148,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(rows, pa.binary())], ["doc_id", "doc_key", "n_shingles", "node", "registers"])
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, nodes = [], []
-        for node, row, size in zip(*(batch.column(c).to_pylist() for c in ("node", "registers", "n_shingles"))):
-            found = bands(row, size)
-            keys += found
-            nodes += [node] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(nodes, pa.binary())], ["band", "node"])
+def _banded(threshold: Threshold) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, nodes = [], []
+            for node, row, size in zip(*(batch.column(c).to_pylist() for c in ("node", "registers", "n_shingles"))):
+                found = threshold.bands(row, size)
+                keys += found
+                nodes += [node] * len(found)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(nodes, pa.binary())], ["band", "node"])
+
+    return banded
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -151,7 +175,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _likely_pairs(only_best: bool, threshold: Threshold) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of each block whose estimated similarity may reach the threshold.
 
     ``only_best`` gives each node its most similar partner alone.
@@ -171,7 +195,7 @@ def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
         def bands_of(i: int) -> set[int]:
             if i not in own:
-                own[i] = set(bands(block["registers"].iat[i], int(block["n_shingles"].iat[i])))
+                own[i] = set(threshold.bands(block["registers"].iat[i], int(block["n_shingles"].iat[i])))
             return own[i]
 
         right = np.flatnonzero(chunks == high)
@@ -187,7 +211,7 @@ def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 used[both_small] += more_used
                 equal[both_small] += more_equal
             estimate = (equal / used - same) / (1 - same)
-            fits = estimate >= LEAST_PERCENT / 100 - np.where(both_small, MARGIN_OF_SMALL, MARGIN)
+            fits = estimate >= threshold.percent / 100 - np.where(both_small, threshold.margin_of_small, threshold.margin)
             if only_best:
                 best = estimate.argmax()
                 chosen = others[[best]] if fits[best] else []
@@ -206,14 +230,14 @@ def _likely_pairs(only_best: bool) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return pairs
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
         def check(a: bytes, b: bytes) -> bool:
             x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             common = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * common >= LEAST_PERCENT * (len(x) + len(y) - common)
+            return 100 * common >= percent * (len(x) + len(y) - common)
         return pd.Series([check(a, b) for a, b in zip(left, right)], dtype=bool)
 
     joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
@@ -221,19 +245,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.filter(linked("x", "y")).select("a", "b")
 
 
-def grouped(documents: DataFrame) -> DataFrame:
+def grouped(documents: DataFrame, percent: int) -> DataFrame:
     """(doc_id, doc_key, n_shingles, component) of every row of ``documents``.
 
-    Rows of one component are those that links reach; ``component`` is null
+    Rows of one component are those that links of at least ``percent``
+    similarity reach; ``component`` is null
     for a text that is null or has no words, as it is linked with nothing.
     ``doc_key`` is equal for rows that repeat both id and text.
     """
+    threshold = Threshold(percent)
     documents = documents.select(F.col("doc_id").cast("long"), "text", document_key(documents))
     sketches = stored(documents.mapInArrow(
         _sketch, "doc_id long, doc_key long, n_shingles long, node binary, registers binary"), "sketches")
     nodes = sketches.filter("node is not null").groupBy("node").agg(
         F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key"))
-    banded = stored(nodes.select("node", "registers", "n_shingles").mapInArrow(_banded, "band long, node binary"), "bands")
+    banded = stored(nodes.select("node", "registers", "n_shingles").mapInArrow(_banded(threshold), "band long, node binary"), "bands")
     shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                          F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).filter("n > 1"))
     # Copies share many bands; for a first look, one of the bands with the same nodes is enough.
@@ -268,14 +294,14 @@ def grouped(documents: DataFrame) -> DataFrame:
         blocks = rows.withColumn("other", other).select("band", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
                                                         "chunk", "node", "component", "registers", "n_shingles")
         return (blocks.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-                .mapInArrow(_likely_pairs(only_best), "a binary, b binary").distinct())
+                .mapInArrow(_likely_pairs(only_best, threshold), "a binary, b binary").distinct())
 
     spark = documents.sparkSession
     found = spark.createDataFrame([], "node binary, component binary")
     links = tried = spark.createDataFrame([], "a binary, b binary")
     for only_best in (True, False):
         tried = stored(likely(found, only_best).join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        links = stored(links.union(_confirmed(tried, sets_of(tried))), "near-links")
+        links = stored(links.union(_confirmed(tried, sets_of(tried), percent)), "near-links")
         found = stored(connected_components(links), "near-components")
     return sketches.join(found, "node", "left").select(
         "doc_id", "doc_key", "n_shingles", F.coalesce("component", "node").alias("component"))
@@ -288,7 +314,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     their near copies, itself included.  Rows that repeat a document have its
     component each; null ids count only where there is no other.
     """
-    rows = grouped(documents)
+    rows = grouped(documents, LISTED_PERCENT)
     least = rows.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     component_id = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return rows.join(least, "component", "left").select(
@@ -300,7 +326,7 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
     Rows without words all stay.
     """
-    rows = stored(grouped(documents).filter("component is not null"), "near-groups")
+    rows = stored(grouped(documents, REMOVED_PERCENT).filter("component is not null"), "near-groups")
     first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "doc_key")).alias("first"))
     repeats = rows.groupBy("doc_key").agg(F.count("*").alias("n")).filter("n > 1").select("doc_key")
     gone = rows.join(first, "component").filter(F.struct("doc_id", "doc_key") != F.col("first")).select("doc_key").distinct()

@@ -62,6 +62,21 @@ def test_one_of_each_group_stays(spark, corpus):
     assert ids[9] == 1 and ids[5] == ids[6] == ids[10] == 1 and not ids[2] and not ids[4]
 
 
+def test_copies_of_four_fifths_go(spark):
+    rng, rows = random.Random(8), []
+    for k, size in enumerate([60, 120, 200, 255, 280, 310, 330, 600] * 5):
+        base, other = sentence(rng, size).split(), []
+        for at in range(size):  # the end is changed word by word, down to a similarity just above 0.8
+            fewer = base[:size - at] + [f"new{j}" for j in range(at)]
+            a, b = shingle_set(" ".join(base)), shingle_set(" ".join(fewer))
+            if 100 * len(a & b) < 80 * len(a | b):
+                break
+            other = fewer
+        rows += [(2 * k, " ".join(base)), (2 * k + 1, " ".join(other))]
+    kept = near_dedup.keep_one_of_each(documents(spark, rows))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, len(rows), 2))
+
+
 def test_repeated_strings_match_brute_force(spark, corpus):
     texts = [(text or "").encode() for _, text in corpus]
     seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
