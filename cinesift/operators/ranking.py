@@ -55,24 +55,25 @@ def _grams(text: Column, size: Column) -> Column:
                                         lambda i: F.substring(text, i, size)))
 
 
-def substring_matches(queries: DataFrame, master: DataFrame, n: int = 10) -> DataFrame:
+def substring_matches(queries: DataFrame, master: DataFrame, n: int = 10, shortest: int = 0) -> DataFrame:
     """Catalog titles containing each query key ``q`` (literal), first ``n`` in catalog order.
 
     Instead of testing every query against every title, titles are indexed
-    by their 2- and 3-character substrings; each query joins only the
-    titles sharing its rarest substring, and the literal ``contains`` test
-    runs on those candidates.  Returns (query, rank, item_id, title).
+    by their substrings of ``shortest`` to 3 characters; each query joins
+    only the titles sharing its rarest substring, and the literal
+    ``contains`` test runs on those candidates.  Queries under ``shortest``
+    characters match nothing.  Returns (query, rank, item_id, title).
     """
     titles = master.select("item_id", "title", "src_order", F.lower(F.col("title")).alias("t")) \
                    .filter(F.col("t").isNotNull())
     index = titles.select("item_id", "title", "src_order", "t",
-                          F.explode(F.array(
-                              F.struct(F.lit(2).alias("g"), _grams(F.col("t"), F.lit(2)).alias("grams")),
-                              F.struct(F.lit(3).alias("g"), _grams(F.col("t"), F.lit(3)).alias("grams")))).alias("x")) \
+                          F.explode(F.array(*[
+                              F.struct(F.lit(g).alias("g"), _grams(F.col("t"), F.lit(g)).alias("grams"))
+                              for g in range(shortest, 4)])).alias("x")) \
         .select("item_id", "title", "src_order", "t", F.col("x.g").alias("g"),
                 F.explode("x.grams").alias("gram"))
     freq = index.groupBy("g", "gram").agg(F.count(F.lit(1)).alias("freq"))
-    q = queries.filter(F.length("q") >= 2).withColumn("g", F.least(F.length("q"), F.lit(3)))
+    q = queries.filter(F.length("q") >= shortest).withColumn("g", F.least(F.length("q"), F.lit(3)))
     q_grams = q.select("query", "q", "g", F.explode(_grams(F.col("q"), F.col("g"))).alias("gram"))
     rarest = (q_grams.join(freq, ["g", "gram"], "left")
               .groupBy("query", "q", "g")
@@ -87,7 +88,7 @@ def substring_matches(queries: DataFrame, master: DataFrame, n: int = 10) -> Dat
 def search_titles(queries: DataFrame, master: DataFrame, n: int = 10, text_col: str = "query") -> DataFrame:
     """First ``n`` titles containing each query (lower-cased, edge-trimmed, >= 2 chars)."""
     q = queries.select(F.col(text_col).alias("query")).distinct().withColumn("q", match_key(F.col("query")))
-    return substring_matches(q, master, n)
+    return substring_matches(q, master, n, shortest=2)
 
 
 # --------------------------------------------------------------------------- top lists
