@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinesift.llm.common import stored
@@ -25,10 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = large.unionAll(least.filter("m < a").select("a", F.col("m").alias("b"))).distinct()
         lower = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lower, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
-        stars = stored(small.unionAll(lower.select("a", F.col("m").alias("b"))).distinct(), "links")
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        written = Observation()  # taken while the links are written, without a job of its own
+        stars = stored(small.unionAll(lower.select("a", F.col("m").alias("b"))).distinct().observe(
+            written, F.count("*").alias("links"), F.bit_xor(F.xxhash64("a", "b")).alias("digest")), "links")
+        if written.get == state:
             break
-        state = now
+        state = written.get
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -156,7 +156,7 @@ def _banded(threshold: Threshold) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 found = threshold.bands(row, size)
                 keys += found
                 nodes += [node] * len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(nodes, pa.binary())], ["band", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(nodes, pa.int64())], ["band", "node"])
 
     return banded
 
@@ -186,7 +186,7 @@ def _likely_pairs(only_best: bool, threshold: Threshold) -> Callable[[Iterator[p
         """Buckets that either set uses, and those whose bytes are equal."""
         return ((row > 0) | (others > 0)).sum(1), ((row == others) & (row > 0)).sum(1)
 
-    def compare(block: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
+    def compare(block: pd.DataFrame) -> Iterator[tuple[int, int]]:
         low, high = block["low"].iat[0], block["high"].iat[0]
         nodes, components, chunks = (block[c].to_numpy() for c in ("node", "component", "chunk"))
         rows = np.frombuffer(b"".join(row.ljust(2 * BUCKETS, b"\0") for row in block["registers"]), np.uint8).reshape(-1, 2 * BUCKETS)
@@ -225,7 +225,7 @@ def _likely_pairs(only_best: bool, threshold: Threshold) -> Callable[[Iterator[p
         for block in _blocks(batches):
             if found := set(compare(block)):
                 a, b = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return pairs
 
@@ -257,9 +257,12 @@ def grouped(documents: DataFrame, percent: int) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text", document_key(documents))
     sketches = stored(documents.mapInArrow(
         _sketch, "doc_id long, doc_key long, n_shingles long, node binary, registers binary"), "sketches")
-    nodes = sketches.filter("node is not null").groupBy("node").agg(
+    digests = sketches.filter("node is not null").groupBy("node").agg(
         F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key"))
-    banded = stored(nodes.select("node", "registers", "n_shingles").mapInArrow(_banded(threshold), "band long, node binary"), "bands")
+    # From here on a node is a number, which is cheaper to group and join than its digest.
+    digests = stored(digests.withColumnRenamed("node", "digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = digests.drop("digest")
+    banded = stored(nodes.select("node", "registers", "n_shingles").mapInArrow(_banded(threshold), "band long, node long"), "bands")
     shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                          F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).filter("n > 1"))
     # Copies share many bands; for a first look, one of the bands with the same nodes is enough.
@@ -267,7 +270,6 @@ def grouped(documents: DataFrame, percent: int) -> DataFrame:
     shared = shared.select("band", "n", (F.col("band") == least).alias("alone"))
     chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).cast("int")
     members = stored(banded.join(shared, "band").withColumn("chunk", chunk), "band-members")
-    near = stored(nodes.join(members.select("node").distinct(), "node"), "near-nodes")
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
@@ -280,7 +282,7 @@ def grouped(documents: DataFrame, percent: int) -> DataFrame:
         return texts.map(lambda text: shingles(expand(text).decode()).tobytes())
 
     def sets_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(near.select("node", "doc_key"), "node")
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "doc_key"), "node")
         texts = documents.select("doc_key", packed("text").alias("packed")).join(wanted, "doc_key").dropDuplicates(["node"])
         return stored(texts.select("node", full_set("packed").alias("shingles")), "shingle-sets")
 
@@ -289,22 +291,30 @@ def grouped(documents: DataFrame, percent: int) -> DataFrame:
         rows = (members.filter("alone") if only_best else members).join(components, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         apart = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-        rows = rows.join(apart.select("band"), "band").join(near.select("node", "registers", "n_shingles"), "node")
+        rows = rows.join(apart.select("band"), "band").join(nodes.select("node", "registers", "n_shingles"), "node")
         other = F.col("chunk") if only_best else F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / BLOCK).cast("int") - 1))
         blocks = rows.withColumn("other", other).select("band", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
                                                         "chunk", "node", "component", "registers", "n_shingles")
         return (blocks.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-                .mapInArrow(_likely_pairs(only_best, threshold), "a binary, b binary").distinct())
-
-    spark = documents.sparkSession
-    found = spark.createDataFrame([], "node binary, component binary")
-    links = tried = spark.createDataFrame([], "a binary, b binary")
-    for only_best in (True, False):
-        tried = stored(likely(found, only_best).join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        links = stored(links.union(_confirmed(tried, sets_of(tried), percent)), "near-links")
-        found = stored(connected_components(links), "near-components")
-    return sketches.join(found, "node", "left").select(
-        "doc_id", "doc_key", "n_shingles", F.coalesce("component", "node").alias("component"))
+                .mapInArrow(_likely_pairs(only_best, threshold), "a long, b long").distinct())
+
+    def component_of_each(components: DataFrame) -> DataFrame:
+        """(node, component) of all nodes, those without links being their own component."""
+        return nodes.select("node").join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+    none = documents.sparkSession.createDataFrame([], "node long, component long")
+    tried = stored(likely(none, True), "near-pairs")
+    first = stored(component_of_each(connected_components(_confirmed(tried, sets_of(tried), percent))), "near-components")
+    # What is found now only links components with each other.
+    tried = stored(likely(first, False).join(tried, ["a", "b"], "left_anti"), "near-pairs")
+    between = (_confirmed(tried, sets_of(tried), percent)
+               .join(first.select(F.col("node").alias("a"), F.col("component").alias("x")), "a")
+               .join(first.select(F.col("node").alias("b"), F.col("component").alias("y")), "b"))
+    joined = connected_components(between.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    last = first.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left")
+    found = digests.select("digest", "node").join(last, "node").select(
+        F.col("digest").alias("node"), F.coalesce("joined", "component").alias("component"))
+    return sketches.join(found, "node", "left").select("doc_id", "doc_key", "n_shingles", "component")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -331,8 +341,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     repeats = rows.groupBy("doc_key").agg(F.count("*").alias("n")).filter("n > 1").select("doc_key")
     gone = rows.join(first, "component").filter(F.struct("doc_id", "doc_key") != F.col("first")).select("doc_key").distinct()
     gone, repeats = gone.withColumnRenamed("doc_key", "near_key"), repeats.withColumnRenamed("doc_key", "near_key")
-    same = document_key(documents) == F.col("near_key")
-    left = documents.join(gone, same, "left_anti")
+    left = documents.join(gone, document_key(documents) == gone["near_key"], "left_anti")
+    same = document_key(left) == repeats["near_key"]
     return left.join(repeats, same, "left_anti").unionByName(
         left.join(repeats, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 

@@ -22,17 +22,19 @@ from itertools import groupby
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from cinesift.llm.common import read_table
 
 MARK = "▁"
 #: Entries that a task keeps of words, and of pairs of pieces, before it starts anew.
 MEMO_ENTRIES = 400_000
+#: Bytes of ids after which a task hands on what it has encoded.
+PART_BYTES = 4_000_000
 
 
 class PieceVocabulary:
@@ -199,17 +201,30 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     Adds ``ids``, begin and end included, and ``restored``; a column that has
     one of these names is replaced.  A null text is encoded as empty.
     """
-    model = documents.sparkSession.sparkContext.broadcast(read_model(documents.sparkSession, model_path))
+    spark = documents.sparkSession
+    model = spark.sparkContext.broadcast(read_model(spark, model_path))
+    kept = [c for c in documents.columns if c not in ("ids", "restored")]
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model.value)
-        ids = [np.frombuffer(vocab.packed(text or ""), np.int32) for text in texts]
-        return pd.DataFrame({"ids": ids, "restored": [vocab.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)]})
-
-    encoded = documents.select(F.struct(*documents.columns).alias("row"), encode("text").alias("encoded"))
-    rest = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("ids", "restored")]
-    return encoded.select(*rest, "encoded.ids", "encoded.restored")
+        for batch in batches:
+            first, packed, restored, size = 0, [], [], 0
+            for i, value in enumerate(batch.column("text to encode"), 1):
+                text = value.as_py() or ""
+                packed.append(vocab.packed(text))
+                restored.append(vocab.decode(array("I", packed[-1])) == text)
+                size += len(packed[-1])
+                if size >= PART_BYTES or i == batch.num_rows:
+                    ends = np.cumsum([0, *map(len, packed)]) // 4
+                    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                    columns = [batch.column(c).slice(first, len(packed)) for c in kept]
+                    yield pa.RecordBatch.from_arrays([*columns, ids, pa.array(restored)], [*kept, "ids", "restored"])
+                    first, packed, restored, size = i, [], [], 0
+
+    rows = documents.select(*kept, F.col("text").alias("text to encode"))
+    fields = [*[f for f in documents.schema.fields if f.name in kept],
+              StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
+    return rows.mapInArrow(encode, StructType(fields))
 
 
 def token_digests(documents: DataFrame, model_path: str) -> DataFrame:
