@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.operators import cleaning as cl
 from cinesift.plans.context import context
+from cinesift.session import join_path, work_root
+from cinesift.sources.feeds import read_csv_feed
+from cinesift.sources.schemas import RAW_SCHEMAS
+from cinesift.sources.sinks import TableStore
 
 
 def _keep_raw_copy(ctx, name: str) -> None:
@@ -104,3 +110,9 @@ def normalize_genre_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     return ctx.shared("genre_lists", lambda: cl.normalize_genre_lists(
         ctx.feeds.movie_titles, ctx.feeds.series_catalog, ctx.feeds.movie_catalog, _second_catalog(ctx)))
+
+
+def ingest_csv_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The raw catalog table from CSV files under ``path``, published beside them for later builds."""
+    store = TableStore(spark, join_path(work_root(spark), "cinesift", "deliveries", hashlib.sha1(path.encode()).hexdigest()[:16]))
+    return store.publish("movie_catalog", read_csv_feed(spark, path, RAW_SCHEMAS["movie_catalog"]))

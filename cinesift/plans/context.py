@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,15 @@ from cinesift.sources.schemas import FEED_NAMES
 from cinesift.sources.sinks import TableStore, data_fingerprint
 
 
+@cache
 def _code_digest() -> str:
+    """Digest of the code that makes shared tables and models; a change elsewhere leaves them valid."""
     root = os.path.dirname(cinesift.__file__)
     h = hashlib.sha1()
-    for dirpath, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(dirpath, name), "rb") as fh:
+    for part in ("functions", "operators", "plans"):
+        for name in sorted(os.listdir(os.path.join(root, part))):
+            if name.endswith(".py"):
+                with open(os.path.join(root, part, name), "rb") as fh:
                     h.update(name.encode())
                     h.update(fh.read())
     return h.hexdigest()[:10]
@@ -44,21 +46,22 @@ _CONTEXTS: dict[tuple[int, str], "Context"] = {}
 class Context:
     """Lazy, shared intermediates of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, inputs: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.inputs = inputs
         ship_package(spark)
         self.feeds = Feeds(spark, self.data_dir)
-        key = data_fingerprint(spark, self.data_dir, FEED_NAMES) + "-" + _code_digest()
-        self.root = join_path(work_root(spark), "cinesift", key)
+        self.root = join_path(work_root(spark), "cinesift", f"{inputs}-{_code_digest()}")
         self.store = TableStore(spark, join_path(self.root, "tables"))
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Context":
         k = (id(spark), data_dir.rstrip("/"))
+        inputs = data_fingerprint(spark, data_dir, FEED_NAMES)
         ctx = _CONTEXTS.get(k)
-        if ctx is None or ctx.spark is not spark:
-            ctx = _CONTEXTS[k] = cls(spark, data_dir)
+        if ctx is None or ctx.spark is not spark or ctx.inputs != inputs:
+            ctx = _CONTEXTS[k] = cls(spark, data_dir, inputs)
         return ctx
 
     def path(self, *parts: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from cinesift.plans import (activity_jobs, analytics_jobs, catalog_jobs, cleaning_jobs, content_jobs,
                             model_jobs, ranking_jobs)
 from cinesift.plans.build import offline_build
-from cinesift.streaming import activity_stream
+from cinesift.streaming import activity_stream, user_state
 
 
 def _jobs(module) -> dict:
@@ -16,7 +16,7 @@ JOBS = {}
 for _m in (activity_jobs, analytics_jobs, catalog_jobs, cleaning_jobs, content_jobs, model_jobs, ranking_jobs):
     JOBS.update(_jobs(_m))
 JOBS["offline_build"] = offline_build
-JOBS["stream_activity_state"] = activity_stream.stream_activity_state
+JOBS["stream_activity_state"] = user_state.stream_activity_state
 JOBS["stream_watch_log"] = activity_stream.stream_watch_log
 JOBS["stream_user_profiles"] = activity_stream.stream_user_profiles
-JOBS["watchlist_state_stream"] = activity_stream.watchlist_state_stream
+JOBS["watchlist_state_stream"] = user_state.watchlist_state_stream

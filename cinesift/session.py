@@ -28,39 +28,34 @@ def local_session(cores: int = 8, app: str = "cinesift") -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, checkpoints and saved models.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session has none (a bare local
-    run) is a fresh local folder created and registered as the checkpoint dir.
+    It is the checkpoint folder as it was named, by ``spark.checkpoint.dir`` or
+    ``setCheckpointDir``.  Spark itself works in a folder below that has a new name
+    in every application; what is kept here is found again by the next one.  A
+    local session without any gets a new temporary folder; a cluster needs one
+    that all its machines share.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        current = conf_dir or tempfile.mkdtemp(prefix="cinesift-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return current.rstrip("/")
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cinesift-"))
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/")
+def is_local_path(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on this machine; one without a scheme is in the session's default file system."""
+    if path.startswith("/"):
+        return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").startswith("file:")
+    return path.startswith("file:")
 
 
 def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
 
 
 _SHIPPED: set[str] = set()

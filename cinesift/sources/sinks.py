@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinesift.session import is_local_path, join_path, local_path, work_root
+from cinesift.session import is_local_path, join_path, local_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
-    if is_local_path(path):
+    if is_local_path(spark, path):
         p = local_path(path)
         if not os.path.exists(p):
             return None
@@ -47,7 +47,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-    if is_local_path(path):
+    if is_local_path(spark, path):
         os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
         with open(local_path(tmp), "w", encoding="utf-8") as fh:
             fh.write(text + "\n")
@@ -112,33 +112,27 @@ class TableStore:
         return _read_text(self.spark, join_path(self.root, name))
 
 
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of a file, or of the files in a folder; [] when there is none."""
+    if is_local_path(spark, path):
+        p = local_path(path)
+        found = os.scandir(p) if os.path.isdir(p) else [p] if os.path.exists(p) else []
+        return sorted((os.path.basename(f), os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in found)
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath))
+
+
 def data_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
-    """Short digest of a data folder's feeds (path, size, modification time)."""
-    h = hashlib.sha1(data_dir.rstrip("/").encode())
-    for name in sorted(names):
-        path = join_path(data_dir, f"{name}.parquet")
-        if is_local_path(path):
-            p = local_path(path)
-            if os.path.exists(p):
-                st = os.stat(p)
-                h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-            continue
-        fs, hpath = _fs(spark, path)
-        if fs.exists(hpath):
-            status = fs.getFileStatus(hpath)
-            h.update(f"{name}:{status.getLen()}:{status.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
-
-
-def store_for(spark: SparkSession, data_dir: str, area: str, names: list[str]) -> TableStore:
-    """The table store of one data folder inside the shared work folder."""
-    root = join_path(work_root(spark), "cinesift", data_fingerprint(spark, data_dir, names), area)
-    return TableStore(spark, root)
+    """Short digest of a data folder's feeds, which changes when a file of one does."""
+    files = [(name, _files(spark, join_path(data_dir, f"{name}.parquet"))) for name in sorted(names)]
+    return hashlib.sha1(repr((data_dir.rstrip("/"), files)).encode()).hexdigest()[:16]
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder ([] when it does not exist)."""
-    if is_local_path(path):
+    if is_local_path(spark, path):
         p = local_path(path)
         return sorted(os.listdir(p)) if os.path.isdir(p) else []
     fs, hpath = _fs(spark, path)
