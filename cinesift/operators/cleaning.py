@@ -248,16 +248,10 @@ def union_ratings(feeds: DataFrame, mode: str = "first_wins", order: Sequence[st
         return feeds.select("userId", "movieId", "rating").distinct()
     if mode != "first_wins":
         raise ValueError(f"unknown union mode {mode!r}")
-    rank = F.coalesce(F.array_position(F.array(*[F.lit(f) for f in order]), F.col("feed")),
-                      F.lit(len(order) + 1)).cast("long")
-    ranked = feeds.withColumn("_feed_rank", rank)
-    merged = ranked.groupBy("userId", "movieId").agg(
-        F.min_by("rating", "_feed_rank").alias("rating"),
-        F.min("_feed_rank").alias("_feed_rank"))
-    # translate the winning rank back to its feed name (broadcast of a tiny literal table)
-    names = F.array(*[F.lit(f) for f in order])
-    return merged.select("userId", "movieId", "rating",
-                         F.try_element_at(names, F.col("_feed_rank").cast("int")).alias("feed"))
+    # feeds that are not in the order come after those that are, by name
+    listed = F.array_position(F.array(*[F.lit(f) for f in order]), F.col("feed"))
+    place = F.struct(listed == 0, listed, "feed")
+    return feeds.groupBy("userId", "movieId").agg(F.min_by("rating", place).alias("rating"), F.min_by("feed", place).alias("feed"))
 
 
 def clean_secondary_catalog(raw: DataFrame) -> DataFrame:
@@ -273,10 +267,6 @@ def clean_secondary_catalog(raw: DataFrame) -> DataFrame:
         value = F.when(tidy(name).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), tidy(name).cast("double"))
         return F.when(F.abs(value) < float("inf"), value)
 
-    def names(column: str):
-        parsed = F.when(tidy(column).rlike(r"^\[[\s\S]*\]$"), F.from_json(column, "array<struct<name:string>>"))
-        return F.coalesce(parsed["name"], F.array().cast("array<string>"))
-
     date = F.when(tidy("release_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(tidy("release_date"), F.lit("yyyy-MM-dd")))
     median = raw.agg(F.percentile(number("runtime"), F.lit(0.5))).first()[0]
     return raw.select(
@@ -285,8 +275,9 @@ def clean_secondary_catalog(raw: DataFrame) -> DataFrame:
         "original_language", "status", F.coalesce(F.year(date), F.lit(0)).alias("year"),
         F.coalesce(number("runtime"), F.lit(median).cast("double")).alias("runtime"), number("popularity").alias("popularity"),
         F.coalesce(number("budget"), F.lit(0.0)).alias("budget"), F.coalesce(number("revenue"), F.lit(0.0)).alias("revenue"),
-        number("vote_average").alias("vote_average"), number("vote_count").alias("vote_count"), names("genres").alias("genres_list"),
-        names("keywords").alias("keyword_list"), F.slice(names("production_companies"), 1, 2).alias("companies"))
+        number("vote_average").alias("vote_average"), number("vote_count").alias("vote_count"), literals.names_of(F.col("genres")).alias("genres_list"),
+        literals.names_of(F.col("keywords")).alias("keyword_list"),
+        literals.names_of(F.col("production_companies"), limit=2).alias("companies"))
 
 
 def split_list(c: Column, separator: str) -> Column:

@@ -1,11 +1,7 @@
 """Collaborative filtering: biased matrix factorisation, co-rating neighbours.
 
-The factor model predicts ``mu + b_u + b_i + p_u . q_i``.  It is fitted on
-every training rating (no sampling): the biases by a few alternating
-damped-mean aggregations, then Spark ML's ALS on the residuals.  Settings are
-chosen with a second model that never saw the held-back slices of the training
-rows: a single factor shrinks the interaction term, so that the factors only
-contribute as much as they help on ratings they were not fitted on.
+The factor model predicts ``mu + b_u + b_i + p_u . q_i``;
+:mod:`cinesift.operators.factors` fits it.
 
 Scoring every user against every item, and item-to-item co-rating
 similarity, are blocked products (:mod:`cinesift.operators.blocks`): bounded
@@ -19,14 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.functions.draws import uniform
 from cinesift.operators import blocks
 from cinesift.operators.common import top_n, with_stats
-from cinesift.operators.sampling import dense_index
 
 USER = ("feed", "userId")
 MODEL_SCHEMA = "side string, feed string, id long, bias double, factors array<double>"
@@ -50,97 +44,13 @@ class FactorModel:
         return self.rows.filter(F.col("side") == "global").select(F.col("bias").alias("mu"))
 
 
-def fit_biases(train: DataFrame, user_keys: Sequence[str] = USER, item_key: str = "movieId",
-               iterations: int = 3, reg_user: float = 10.0, reg_item: float = 10.0,
-               checkpoint: Callable[[DataFrame], DataFrame] | None = None, mu: DataFrame | None = None):
-    """Damped alternating bias estimates; returns (mu row, user biases, item biases).
-
-    ``mu`` (a one-row frame) defaults to the mean rating of ``train``.
-    """
-    user_keys = list(user_keys)
-    mu = mu if mu is not None else train.agg(F.avg("rating").alias("mu"))
-    base = with_stats(train.select(*user_keys, item_key, "rating"), mu)
-    b_u = None
-    b_i = None
-    for _ in range(iterations):
-        r = base if b_u is None else base.join(b_u, user_keys, "left")
-        resid_i = F.col("rating") - F.col("mu") - F.coalesce(F.col("b_u") if b_u is not None else F.lit(0.0), F.lit(0.0))
-        b_i = r.groupBy(item_key).agg((F.sum(resid_i) / (F.count(F.lit(1)) + reg_item)).alias("b_i"))
-        if checkpoint:
-            b_i = checkpoint(b_i)
-        r = base.join(b_i, item_key, "left")
-        resid_u = F.col("rating") - F.col("mu") - F.coalesce("b_i", F.lit(0.0))
-        b_u = r.groupBy(*user_keys).agg((F.sum(resid_u) / (F.count(F.lit(1)) + reg_user)).alias("b_u"))
-        if checkpoint:
-            b_u = checkpoint(b_u)
-    return mu, b_u, b_i
-
-
 def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def held_slice(number: int, share: float = 0.05, seed: int = 42) -> Column:
-    """Whether a training rating lies in the numbered slice; no two slices share a row."""
-    draw = uniform(seed, "factor_validation", "feed", "userId", "movieId")
-    return (draw >= number * share) & (draw < (number + 1) * share)
-
-
-def fit_factors(train: DataFrame, rank: int = 100, iterations: int = 10, reg: float = 0.1,
-                bias_reg: float = 10.0, seed: int = 42,
-                checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Fit the biased factor model on every (feed, userId, movieId, rating) row of ``train``.
-
-    ALS needs 32-bit ids, so users and movies get dense indexes first.
-    """
-    mu = train.agg(F.avg("rating").alias("mu"))
-    if checkpoint:
-        mu = checkpoint(mu)
-    mu, b_u, b_i = fit_biases(train, reg_user=bias_reg, reg_item=bias_reg, checkpoint=checkpoint, mu=mu)
-    uidx = dense_index(train.withColumn("_o", F.xxhash64("feed", "userId")), list(USER), "_o")
-    iidx = dense_index(train.withColumn("_o", F.xxhash64("movieId")), ["movieId"], "_o")
-    if checkpoint:
-        uidx, iidx = checkpoint(uidx), checkpoint(iidx)
-    resid = (with_stats(train, mu).join(b_u, list(USER)).join(b_i, "movieId")
-             .join(uidx.withColumnRenamed("idx", "u"), list(USER))
-             .join(iidx.withColumnRenamed("idx", "i"), "movieId")
-             .select(F.col("u").cast("int"), F.col("i").cast("int"),
-                     (F.col("rating") - F.col("mu") - F.col("b_u") - F.col("b_i")).alias("r")))
-    # one ALS block per core of the cluster: every solve step uses all executors
-    n_blocks = max(1, train.sparkSession.sparkContext.defaultParallelism)
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i", ratingCol="r",
-              seed=seed, coldStartStrategy="nan", checkpointInterval=5, intermediateStorageLevel="MEMORY_AND_DISK",
-              numUserBlocks=n_blocks, numItemBlocks=n_blocks)
-    model = als.fit(resid)
-    factors = F.transform("features", lambda x: x.cast("double")).alias("factors")
-    users = (b_u.join(uidx, list(USER)).join(model.userFactors.select(F.col("id").alias("idx"), factors), "idx")
-             .select(F.lit("user").alias("side"), "feed", F.col("userId").alias("id"), F.col("b_u").alias("bias"), "factors"))
-    items = (b_i.join(iidx, "movieId").join(model.itemFactors.select(F.col("id").alias("idx"), factors), "idx")
-             .select(F.lit("item").alias("side"), F.lit(None).cast("string").alias("feed"),
-                     F.col("movieId").alias("id"), F.col("b_i").alias("bias"), "factors"))
-    global_row = mu.select(F.lit("global").alias("side"), F.lit(None).cast("string").alias("feed"),
-                           F.lit(None).cast("long").alias("id"), F.col("mu").alias("bias"),
-                           F.lit(None).cast("array<double>").alias("factors"))
-    return users.unionByName(items).unionByName(global_row)
-
-
-def interaction_scale(model: FactorModel, held: DataFrame) -> DataFrame:
-    """One row ``scale`` in [0, 1]: the share of ``p . q`` that best explains ratings the model never saw.
-
-    It is the least-squares fit of what the biases leave over; 0 means that the
-    factors do not help.
-    """
-    known = (with_stats(held, model.mu()).join(model.users(), list(USER)).join(model.items(), "movieId")
-             .select((F.col("rating") - F.col("mu") - F.col("b_u") - F.col("b_i")).alias("e"),
-                     dot(F.col("p"), F.col("q")).alias("d")))
-    fit = F.try_divide(F.sum(F.col("e") * F.col("d")), F.sum(F.col("d") * F.col("d")))
-    return known.agg(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(fit, F.lit(0.0)))).alias("scale"))
-
-
-def shrink_factors(rows: DataFrame, scale: DataFrame) -> DataFrame:
-    """Model rows with ``p . q`` multiplied by ``scale``, half of it folded into each side."""
-    return with_stats(rows, scale).withColumn(
-        "factors", F.transform("factors", lambda x: x * F.sqrt("scale"))).drop("scale")
+def held_slice(share: float = 0.05, seed: int = 42) -> Column:
+    """Whether a training rating is held back for choosing blend weights."""
+    return uniform(seed, "factor_validation", "feed", "userId", "movieId") < share
 
 
 def clip(c: Column, lo: float = 0.5, hi: float = 5.0) -> Column:

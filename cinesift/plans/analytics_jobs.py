@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.operators import analytics as an
 from cinesift.plans.context import context
+from cinesift.sources.feeds import feed_path
 from cinesift.sources.schemas import FEED_NAMES
 
 
@@ -55,9 +57,9 @@ def dataset_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {}
     for name in FEED_NAMES:
         try:
-            tables[name] = getattr(ctx.feeds, name)
-            tables[name].schema  # resolves the path
-        except Exception:  # a missing feed is reported, not fatal
+            # as stored, not as declared: the inventory shows what was delivered
+            tables[name] = spark.read.parquet(feed_path(data_dir, name))
+        except AnalysisException:  # a missing feed is reported, not fatal
             tables[name] = None
     return an.dataset_inventory(spark, tables)
 

@@ -58,7 +58,7 @@ class Context:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Context":
         k = (id(spark), data_dir.rstrip("/"))
-        inputs = data_fingerprint(spark, data_dir, FEED_NAMES)
+        inputs = data_fingerprint(spark, data_dir, [*FEED_NAMES, "second_catalog"])
         ctx = _CONTEXTS.get(k)
         if ctx is None or ctx.spark is not spark or ctx.inputs != inputs:
             ctx = _CONTEXTS[k] = cls(spark, data_dir, inputs)

@@ -14,6 +14,7 @@ from cinesift.operators import collaborative as cf
 from cinesift.operators import quality as qm
 from cinesift.operators import sampling as sp
 from cinesift.operators.common import with_stats
+from cinesift.operators.factors import fit_factors
 from cinesift.plans.context import Context, context
 
 KEYS = ["feed", "userId", "movieId"]
@@ -59,33 +60,14 @@ def index_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- factor model
-#: Slices of the training ratings that are held back from the model that settings are chosen with.
-SHRINKAGE_SLICE, BLEND_SLICE = 0, 1
-
-
-def _tuning_rows(ctx: Context) -> DataFrame:
-    def build():
-        seen = train_side(ctx).filter(~cf.held_slice(SHRINKAGE_SLICE) & ~cf.held_slice(BLEND_SLICE))
-        return cf.fit_factors(seen, checkpoint=lambda df: df.checkpoint())
-    return ctx.shared("factor_tuning_model", build)
-
-
-def _factor_scale(ctx: Context) -> DataFrame:
-    return ctx.shared("factor_scale", lambda: cf.interaction_scale(
-        cf.FactorModel(_tuning_rows(ctx)), train_side(ctx).filter(cf.held_slice(SHRINKAGE_SLICE))))
-
-
 def tuning_model(ctx: Context) -> cf.FactorModel:
-    """The model to choose blend weights with: no rating of the blend slice had a part in it."""
-    return cf.FactorModel(cf.shrink_factors(_tuning_rows(ctx), _factor_scale(ctx)))
+    """The model to choose blend weights with, fitted without the ratings held back for that."""
+    return cf.FactorModel(ctx.shared("factor_tuning_model", lambda: fit_factors(train_side(ctx).filter(~cf.held_slice()))))
 
 
 def factor_model(ctx: Context) -> cf.FactorModel:
     """The model that predictions and recommendations use, fitted on every training rating."""
-    def build():
-        scale = _factor_scale(ctx)
-        return cf.shrink_factors(cf.fit_factors(train_side(ctx), checkpoint=lambda df: df.checkpoint()), scale)
-    return cf.FactorModel(ctx.shared("factor_model", build))
+    return cf.FactorModel(ctx.shared("factor_model", lambda: fit_factors(train_side(ctx))))
 
 
 def factor_predictions(ctx: Context) -> DataFrame:

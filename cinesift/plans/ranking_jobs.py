@@ -10,7 +10,9 @@ from cinesift.operators import collaborative as cf
 from cinesift.operators import evaluation as ev
 from cinesift.operators import ranking as rk
 from cinesift.operators.common import top_n, with_stats
+from cinesift.operators.factors import fit_factors
 from cinesift.plans import model_jobs as mj
+from cinesift.plans.activity_jobs import user_history_state_job
 from cinesift.plans.content_jobs import neighbours
 from cinesift.plans.context import Context, context
 
@@ -78,6 +80,47 @@ def recommend_for_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.shared("recommendations_for_users", lambda: _user_recs(ctx, users))
 
 
+def app_user_ratings(history: DataFrame, users: DataFrame, links: DataFrame) -> DataFrame:
+    """(feed, userId, movieId, rating) of what app users rated in the app.
+
+    Only rows with a rating time count, as others hold votes on another scale.  ``users`` gives
+    each user_id its number; titles without a link to a rated movie are left out.
+    """
+    movie = links.groupBy(F.col("tmdbId").cast("string").alias("movie_id")).agg(F.min("movieId").alias("movieId"))
+    return (history.filter(F.col("rated_at").isNotNull()).join(movie, "movie_id").join(users, "user_id")
+            .select("feed", "userId", "movieId", "rating"))
+
+
+def _app_users(ctx: Context) -> DataFrame:
+    """(user_id, feed, userId): every user with a history, numbered as users of a feed of their own."""
+    history = user_history_state_job(ctx.spark, ctx.data_dir)
+    return ctx.shared("app_users", lambda: history.select("user_id").distinct().select(
+        "user_id", F.lit("app").alias("feed"), F.monotonically_increasing_id().alias("userId")))
+
+
+def recommend_for_app_users_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The best titles for every app user that are not in the user's history.
+
+    The rating model is fitted on all feeds and the app's own ratings together, so that what
+    people do in the app shapes what they are offered.
+    """
+    ctx = context(spark, data_dir)
+    history, users = user_history_state_job(spark, data_dir), _app_users(ctx)
+    model = cf.FactorModel(ctx.shared("app_factor_model", lambda: fit_factors(
+        ctx.ratings().unionByName(app_user_ratings(history, users, ctx.links)))))
+    scores = mj.catalog_scores(ctx)
+    master = ctx.master().select("item_id", F.col("item_id").cast("string").alias("movie_id"), "title")
+    seen = history.join(master, "movie_id").join(users, "user_id").select("feed", "userId", F.col("item_id").alias("item")).distinct()
+    items = rk.item_signals(ctx.master(), scores, ctx.links, model.items())
+    ranked = cf.score_users_items(users.join(model.users(), USER, "left"), items, model.mu(), n, rank=100, mode="blend", seen=seen)
+    movie = ctx.links.groupBy(F.col("tmdbId").alias("item")).agg(F.min("movieId").alias("movieId"))
+    predicted = cf.predict_ratings(ranked.join(movie, "item", "left"), model)
+    return ctx.shared("recommendations_for_app_users", lambda: (
+        predicted.join(users, USER).withColumnRenamed("item", "item_id").join(master.drop("movie_id"), "item_id").join(scores, "item_id")
+        .select("user_id", F.col("rank").cast("int"), "item_id", "title", "weighted_score", "prediction", "ensemble_score",
+                F.col("score").alias("blend_score"))))
+
+
 def fuse_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fused lists for every rating user.
 
@@ -194,7 +237,7 @@ def tune_blend_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
 
     def build() -> DataFrame:
-        train, held = mj.train_side(ctx), cf.held_slice(mj.BLEND_SLICE)
+        train, held = mj.train_side(ctx), cf.held_slice()
         cand = ev.evaluation_candidates(train.filter(~held), train.filter(held), movie_index(ctx),
                                         materialize=lambda df: df.checkpoint())
         return score_candidates(ctx, cand, mj.tuning_model(ctx))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinesift.operators import collaborative as cf
 from cinesift.operators import quality as qm
 from cinesift.operators import sampling as sp
+from cinesift.operators.factors import fit_factors, solve_rows
 from cinesift.session import ship_package
 
 
@@ -32,7 +33,7 @@ def test_factor_model_beats_baselines(spark, planted):
     split = sp.split_ratings(planted, seed=1)
     train = split.filter("side = 'train'").drop("side")
     test = split.filter("side = 'test'").drop("side")
-    model = cf.FactorModel(cf.fit_factors(train, rank=8, iterations=10, reg=0.05).persist())
+    model = cf.FactorModel(fit_factors(train, rank=8))
     mu = model.mu().collect()[0].mu
     assert mu == pytest.approx(train.agg(F.avg("rating")).collect()[0][0])
     # one model row per training user and per training movie
@@ -51,23 +52,28 @@ def test_factor_model_beats_baselines(spark, planted):
 def test_every_training_rating_counts(spark, planted):
     """A user and a movie known from one rating each, wherever it falls, get factors of their own."""
     single = spark.createDataFrame([("g", u, 1000 + u, 5.0) for u in range(60)], planted.schema)
-    model = cf.FactorModel(cf.fit_factors(planted.union(single), rank=4, iterations=3).persist())
+    model = cf.FactorModel(fit_factors(planted.union(single), rank=4, sweeps=2))
     users, items = model.users().filter("feed = 'g'"), model.items().filter("movieId >= 1000")
     for rows, factors in ((users, "p"), (items, "q")):
         assert rows.filter(F.exists(factors, lambda x: x != 0)).count() == 60
 
 
-def test_interaction_scale_is_fitted_on_unseen_ratings(spark):
-    # a made-up model whose p.q is twice what the ratings show
-    rows = spark.createDataFrame(
-        [("user", "f", 1, 0.0, [1.0]), ("user", "f", 2, 0.0, [-1.0]), ("item", None, 10, 0.0, [1.0]),
-         ("global", None, None, 3.0, None)], cf.MODEL_SCHEMA)
-    held = spark.createDataFrame([("f", 1, 10, 3.5), ("f", 2, 10, 2.5)], "feed string, userId long, movieId long, rating double")
-    scale = cf.interaction_scale(cf.FactorModel(rows), held)
-    assert scale.first().scale == pytest.approx(0.5)
-    got = cf.predict_ratings(held, cf.FactorModel(cf.shrink_factors(rows, scale))).collect()
-    assert [r.prediction for r in got] == pytest.approx([r.rating for r in got])
-    assert cf.interaction_scale(cf.FactorModel(rows), held.limit(0)).first().scale == 0
+def test_solved_rows_are_least_squares_near_the_last_ones():
+    rng = np.random.default_rng(3)
+    for n in (2, 9):  # fewer ratings than factors, and more
+        given, rest, before = rng.normal(size=(5, n, 4)), rng.normal(size=(5, n)), rng.normal(size=(5, 4))
+        new = solve_rows(before, given, rest, penalty=0.02, step=0.1, n=n)
+        slope = np.einsum("rnk,rn->rk", given, np.einsum("rnk,rk->rn", given, new) - rest) + 0.02 * n * new + (new - before) / 0.1
+        assert np.abs(slope).max() < 1e-9
+
+
+def test_spread_rows_give_the_same_model(spark, planted):
+    """Rows that are solved from the sums of several blocks end up as those of a single block do."""
+    few = planted.filter("userId < 40 and movieId < 30")
+    whole, spread = (sorted(fit_factors(few, rank=4, sweeps=2, block_ratings=n).collect(), key=lambda r: (r.side, r.id or 0))
+                     for n in (10**6, 8))
+    assert [r[:3] for r in whole] == [r[:3] for r in spread]
+    assert np.allclose([[r.bias, *(r.factors or [0] * 4)] for r in whole], [[r.bias, *(r.factors or [0] * 4)] for r in spread], atol=1e-4)
 
 
 def test_prediction_rules(spark):
