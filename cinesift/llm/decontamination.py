@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm.common import document_key, read_table
+from cinesift.llm.common import document_key, read_table, tidy
 
 SEED_WORDS = 4
 #: Share of the best possible alignment score from which a document is contaminated.
@@ -128,7 +128,7 @@ def _search(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                 pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))],
                 ["doc_id", "doc_key", "item_id", "score", "first_word", "end_word"])
 
-    return documents.select(F.col("doc_id").cast("long"), document_key(documents), "text").mapInArrow(find, PASSAGES)
+    return documents.select(F.col("doc_id").cast("long"), document_key(documents), "text").mapInArrow(tidy(find), PASSAGES)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinesift.llm.common import document_key, read_table, stored
+from cinesift.llm.common import document_key, read_table, stored, tidy
 
 #: Words of the shortest run that is removed, and of a fingerprint.
 RUN_WORDS = 50
@@ -124,15 +124,15 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     first.  A null or empty text has no lines.
     """
     lines = stored(documents.select(F.col("doc_id").cast("long"), document_key(documents), "text").mapInArrow(
-        _lines, "doc_id long, doc_key long, numbers array<int>, lines array<long>, words array<int>")
+        tidy(_lines), "doc_id long, doc_key long, numbers array<int>, lines array<long>, words array<int>")
         .filter(F.size("lines") > 0), "lines")
     lines = lines.dropDuplicates(["doc_key"])
     marks = stored(lines.select("doc_key", "lines", "words").mapInArrow(
-        _fingerprints, "fingerprint long, doc_key long, place int"), "line-fingerprints")
+        tidy(_fingerprints), "fingerprint long, doc_key long, place int"), "line-fingerprints")
     shared = marks.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").select("fingerprint")
     places = marks.join(shared, "fingerprint").groupBy("doc_key").agg(F.collect_set("place").alias("places"))
     runs = stored(lines.join(places, "doc_key").mapInArrow(
-        _runs, "run binary, doc_id long, doc_key long, first_line int, last_line int, words int"), "line-runs")
+        tidy(_runs), "run binary, doc_id long, doc_key long, first_line int, last_line int, words int"), "line-runs")
     first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "doc_key", "first_line")).alias("first"),
                                     F.count("*").alias("n")).filter("n > 1").drop("n")
     later = runs.join(first, "run").filter(F.struct("doc_id", "doc_key", "first_line") != F.col("first"))

@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinesift.llm.common import document_key, read_table, stored
+from cinesift.llm.common import document_key, read_table, stored, tidy
 from cinesift.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -256,13 +256,13 @@ def grouped(documents: DataFrame, percent: int) -> DataFrame:
     threshold = Threshold(percent)
     documents = documents.select(F.col("doc_id").cast("long"), "text", document_key(documents))
     sketches = stored(documents.mapInArrow(
-        _sketch, "doc_id long, doc_key long, n_shingles long, node binary, registers binary"), "sketches")
+        tidy(_sketch), "doc_id long, doc_key long, n_shingles long, node binary, registers binary"), "sketches")
     digests = sketches.filter("node is not null").groupBy("node").agg(
         F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles"), F.min("doc_key").alias("doc_key"))
     # From here on a node is a number, which is cheaper to group and join than its digest.
     digests = stored(digests.withColumnRenamed("node", "digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
     nodes = digests.drop("digest")
-    banded = stored(nodes.select("node", "registers", "n_shingles").mapInArrow(_banded(threshold), "band long, node long"), "bands")
+    banded = stored(nodes.select("node", "registers", "n_shingles").mapInArrow(tidy(_banded(threshold)), "band long, node long"), "bands")
     shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                          F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).filter("n > 1"))
     # Copies share many bands; for a first look, one of the bands with the same nodes is enough.
@@ -296,7 +296,7 @@ def grouped(documents: DataFrame, percent: int) -> DataFrame:
         blocks = rows.withColumn("other", other).select("band", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
                                                         "chunk", "node", "component", "registers", "n_shingles")
         return (blocks.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-                .mapInArrow(_likely_pairs(only_best, threshold), "a long, b long").distinct())
+                .mapInArrow(tidy(_likely_pairs(only_best, threshold)), "a long, b long").distinct())
 
     def component_of_each(components: DataFrame) -> DataFrame:
         """(node, component) of all nodes, those without links being their own component."""

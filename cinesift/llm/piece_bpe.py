@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from cinesift.llm.common import read_table
+from cinesift.llm.common import read_table, tidy
 
 MARK = "▁"
 #: Entries that a task keeps of words, and of pairs of pieces, before it starts anew.
@@ -224,7 +224,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     rows = documents.select(*kept, F.col("text").alias("text to encode"))
     fields = [*[f for f in documents.schema.fields if f.name in kept],
               StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
-    return rows.mapInArrow(encode, StructType(fields))
+    return rows.mapInArrow(tidy(encode), StructType(fields))
 
 
 def token_digests(documents: DataFrame, model_path: str) -> DataFrame:
@@ -250,7 +250,7 @@ def token_digests(documents: DataFrame, model_path: str) -> DataFrame:
                  pa.array(columns[2], pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInArrow(tidy(digests), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

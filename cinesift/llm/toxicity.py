@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm.common import read_table
+from cinesift.llm.common import read_table, tidy
 
 #: Labelled rows that the lexicon and the weights are fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -191,7 +191,7 @@ class ToxicityModel:
         sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
         share = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
         toxic = {r["term"]: r["n"] for r in
-                 rows.filter("toxic = 1").mapInArrow(_contexts, "term string, context long").distinct()
+                 rows.filter("toxic = 1").mapInArrow(tidy(_contexts), "term string, context long").distinct()
                  .groupBy("term").agg(F.count("*").alias("n")).filter("n >= 3")
                  .orderBy(F.desc("n"), "term").limit(CANDIDATE_TERMS).collect()}
 
@@ -203,7 +203,7 @@ class ToxicityModel:
                         counts[term] += 1
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
 
-        clean = {r["term"]: r["n"] for r in rows.filter("toxic = 0").mapInArrow(counted, "term string, n long")
+        clean = {r["term"]: r["n"] for r in rows.filter("toxic = 0").mapInArrow(tidy(counted), "term string, n long")
                  .groupBy("term").agg(F.sum("n").alias("n")).collect()}
         lexicon = choose_lexicon(toxic, clean, share)
 
@@ -213,7 +213,7 @@ class ToxicityModel:
                 x = [features(t, automaton) for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), batch.column("toxic")], ["x", "y"])
 
-        found = rows.mapInArrow(counted_features, "x array<double>, y int").groupBy("x", "y").count().collect()
+        found = rows.mapInArrow(tidy(counted_features), "x array<double>, y int").groupBy("x", "y").count().collect()
         rows.unpersist()
         times = [r["count"] for r in found]
         x = np.repeat(np.array([r["x"] for r in found]).reshape(-1, 4), times, axis=0)
@@ -225,6 +225,7 @@ class ToxicityModel:
         lexicon, weights = self.lexicon, self.weights
 
         @F.pandas_udf("double")
+        @tidy
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             automaton = LexiconAutomaton(lexicon)
             for texts in batches:
