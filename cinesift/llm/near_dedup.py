@@ -47,6 +47,8 @@ MISSED = 2e-5
 DEVIATIONS = 4.5
 #: Nodes of a band that are compared in one task.
 BLOCK = 1000
+#: Texts or sets that a task hands on at once.
+PART_ROWS = 500
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -230,6 +232,27 @@ def _likely_pairs(only_best: bool, threshold: Threshold) -> Callable[[Iterator[p
     return pairs
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch], key: str, column: str, out: str,
+              change: Callable[[pa.Scalar], bytes]) -> Iterator[pa.RecordBatch]:
+    """``column`` changed value by value, handed on in small parts, so that long values don't add up in memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PART_ROWS):
+            part = batch.slice(first, PART_ROWS)
+            yield pa.RecordBatch.from_arrays([part.column(key), pa.array(map(change, part.column(column)), pa.binary())], [key, out])
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the way to their nodes."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return _in_parts(batches, "doc_key", "text", "packed", lambda text: compress((text.as_py() or "").encode()))
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full shingle set of each compressed text."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return _in_parts(batches, "node", "packed", "shingles", lambda text: shingles(expand(text.as_py()).decode()).tobytes())
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     @F.pandas_udf("boolean")
@@ -271,20 +294,11 @@ def grouped(documents: DataFrame, percent: int) -> DataFrame:
     chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).cast("int")
     members = stored(banded.join(shared, "band").withColumn("chunk", chunk), "band-members")
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        return texts.map(lambda text: compress((text or "").encode()))
-
-    @F.pandas_udf("binary")
-    def full_set(texts: pd.Series) -> pd.Series:
-        expand = zstandard.ZstdDecompressor().decompress
-        return texts.map(lambda text: shingles(expand(text).decode()).tobytes())
-
     def sets_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "doc_key"), "node")
-        texts = documents.select("doc_key", packed("text").alias("packed")).join(wanted, "doc_key").dropDuplicates(["node"])
-        return stored(texts.select("node", full_set("packed").alias("shingles")), "shingle-sets")
+        texts = documents.select("doc_key", "text").mapInArrow(tidy(_packed), "doc_key long, packed binary")
+        texts = texts.join(wanted, "doc_key").dropDuplicates(["node"]).select("node", "packed")
+        return stored(texts.mapInArrow(tidy(_full_sets), "node long, shingles binary"), "shingle-sets")
 
     def likely(components: DataFrame, only_best: bool) -> DataFrame:
         # Registers are only sent to bands whose nodes are still apart.
