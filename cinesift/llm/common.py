@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 from cinesift.session import join_path, ship_package, work_root
 
 
+#: Bytes of a batch that Spark hands to a Python task.  Spark's own bound is far higher, and ten
+#: thousand long texts or shingle sets at once would take a large share of an executor.
+BATCH_BYTES = 4 * 2 ** 20
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder; also makes this package importable in tasks."""
+    """One Parquet table of a data folder; also prepares the session for Python tasks.
+
+    It makes this package importable in them and bounds the bytes of their batches.
+    """
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
