@@ -1,30 +1,31 @@
 """Title-quality models: features, exact split, three tree models and the blend.
 
-Three Spark ML regressors predict the weighted score from ten numeric
-catalog attributes.  Each uses its standard configuration for this job, and
-where Spark lacks an option the nearest available one:
+Three models predict the weighted score from ten numeric catalog attributes:
 
-* forest: 200 trees, depth 10, at least 2 rows per leaf, all features per
-  split (regression forests consider every feature), seed 42.  Spark has
+* forest (Spark ML): 200 trees, depth 10, at least 2 rows per leaf, all features
+  per split (regression forests consider every feature), seed 42.  Spark has
   no "minimum rows to split"; the leaf minimum of 2 already forbids splits
   of fewer than 4 rows.
-* regularised boosting: 200 rounds, depth 6, row and feature sampling 0.8.
-  Spark's boosted trees have no L1/L2 leaf penalties; a minimum of 2 rows
-  per leaf and a small minimum information gain stand in for them.
-* boosting: 150 rounds, depth 5, row sampling 0.8, leaf minimum 2.
+* regularised boosting: at most 200 rounds, depth 6, row and feature sampling
+  0.8, leaf penalties L1 0.1 and L2 1.
+* boosting: at most 150 rounds, depth 5, row sampling 0.8, at least 5 rows to split.
 
-Spark's squared-error boosting fits twice the residual per round, so the
-learning rate 0.05 is passed as ``stepSize = 0.025``.
+Both boosted models learn at a rate of 0.05 (see ``cinesift.operators.boosting``).
+Their leaves hold at least 20 rows, and rounds end when a held-back part of the
+training rows is no longer predicted better, as catalog attributes say little about a score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinesift.operators.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from cinesift.operators.common import with_stats
 
 FEATURES = ("budget", "revenue", "runtime", "popularity", "rating_count", "rating_std", "avg_rating",
@@ -32,7 +33,10 @@ FEATURES = ("budget", "revenue", "runtime", "popularity", "rating_count", "ratin
 MODELS = ("forest", "boosted_deep", "boosted")
 BLEND_WEIGHTS = {"forest": 0.40, "boosted_deep": 0.35, "boosted": 0.25}
 UNKNOWN_SCORE = 5.5
-ROWS_PER_PARTITION = 250_000
+BOOSTING = {
+    "boosted_deep": BoostingSettings(rounds=200, depth=6, l1=0.1, l2=1.0, rows_per_leaf=20),
+    "boosted": BoostingSettings(rounds=150, depth=5, feature_share=1.0, rows_to_split=5, rows_per_leaf=20),
+}
 MAX_MEMORY_MB = 1024  # histogram memory per pass; more tree nodes are split per pass
 
 
@@ -47,30 +51,24 @@ def quality_features(master: DataFrame, label: str = "weighted_score") -> DataFr
                        F.coalesce(F.col(label).cast("double"), F.col("_mean")).alias("label"))
 
 
-def regressor(kind: str, seed: int = 42):
-    if kind == "forest":
-        return RandomForestRegressor(numTrees=200, maxDepth=10, minInstancesPerNode=2,
-                                     featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                     maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
-                                     seed=seed, featuresCol="features", labelCol="label")
-    if kind == "boosted_deep":
-        return GBTRegressor(maxIter=200, maxDepth=6, stepSize=0.025, subsamplingRate=0.8,
-                            featureSubsetStrategy="0.8", minInstancesPerNode=2, minInfoGain=1e-6,
-                            maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
-                            seed=seed, featuresCol="features", labelCol="label")
-    if kind == "boosted":
-        return GBTRegressor(maxIter=150, maxDepth=5, stepSize=0.025, subsamplingRate=0.8,
-                            minInstancesPerNode=2, maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
-                            seed=seed, featuresCol="features", labelCol="label")
-    raise ValueError(f"unknown model {kind!r}")
-
-
-def fit_quality_model(train: DataFrame, kind: str, seed: int = 42) -> PipelineModel:
+def fit_forest(train: DataFrame, seed: int = 42) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, regressor(kind, seed)]).fit(train)
+    forest = RandomForestRegressor(numTrees=200, maxDepth=10, minInstancesPerNode=2, featureSubsetStrategy="all",
+                                   subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
+                                   seed=seed, featuresCol="features", labelCol="label")
+    return Pipeline(stages=[assembler, forest]).fit(train)
+
+
+def fit_boosted(train: DataFrame, kind: str, stored: Callable[[DataFrame], DataFrame]) -> BoostedTrees:
+    """One of the ``BOOSTING`` models; ``stored`` writes a table and reads it back."""
+    return fit_boosted_trees(train, "item_id", FEATURES, "label", BOOSTING[kind], stored)
+
+
+def load_model(spark: SparkSession, kind: str, path: str) -> PipelineModel | BoostedTrees:
+    return BoostedTrees.load(spark, path) if kind in BOOSTING else PipelineModel.load(path)
 
 
-def predict(model: PipelineModel, rows: DataFrame, out: str = "prediction") -> DataFrame:
+def predict(model: PipelineModel | BoostedTrees, rows: DataFrame, out: str = "prediction") -> DataFrame:
     scored = model.transform(rows)
     return scored.drop("features").withColumnRenamed("prediction", out) if out != "prediction" \
         else scored.drop("features")

@@ -1,7 +1,7 @@
 """Model jobs: rating split and samples, factor model, neighbours, tree models.
 
 Fitted models are saved once per data folder (factor tables as Parquet,
-tree pipelines with ``PipelineModel.save``) and loaded by every later job.
+the forest as a Spark ML pipeline, boosted trees as a one-row table) and loaded by every later job.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cinesift.operators import collaborative as cf
 from cinesift.operators import quality as qm
 from cinesift.operators import sampling as sp
+from cinesift.operators.boosting import BoostedTrees
 from cinesift.operators.common import with_stats
 from cinesift.operators.factors import fit_factors
 from cinesift.plans.context import Context, context
@@ -153,37 +154,37 @@ def fit_quality_models(ctx: Context, kinds=qm.MODELS) -> None:
     feature table; running the three fits from separate threads lets their
     jobs share the executors instead of queueing one model after another.
     """
+    import uuid
     from concurrent.futures import ThreadPoolExecutor
 
     missing = [k for k in kinds if not ctx.store.read_marker(_model_marker(k))]
     if not missing:
         return
     train = quality_split(ctx).filter(F.col("side") == "train").persist()
-    # boosting runs a few small jobs per round, so its input is cut into
-    # partitions sized to the rows (not to the cluster) to keep per-task
-    # overhead from dominating; the forest grows its trees in parallel and
-    # keeps the full partitioning
-    rows = train.count()
-    boost_input = train.coalesce(max(1, -(-rows // qm.ROWS_PER_PARTITION))).persist()
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = ctx.path("models", "rounds", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return ctx.spark.read.schema(df.schema).parquet(path)
 
     def fit(kind: str) -> None:
-        import uuid
-        model = qm.fit_quality_model(train if kind == "forest" else boost_input, kind)
         path = ctx.path("models", kind, f"v-{uuid.uuid4().hex[:12]}")
-        model.write().save(path)
+        if kind in qm.BOOSTING:
+            qm.fit_boosted(train, kind, stored).save(ctx.spark, path)
+        else:
+            qm.fit_forest(train).write().save(path)
         ctx.store.write_marker(_model_marker(kind), path)
 
     with ThreadPoolExecutor(max_workers=len(missing)) as pool:
         for f in [pool.submit(fit, k) for k in missing]:
             f.result()
     train.unpersist()
-    boost_input.unpersist()
 
 
-def quality_model(ctx: Context, kind: str) -> PipelineModel:
+def quality_model(ctx: Context, kind: str) -> PipelineModel | BoostedTrees:
     if not ctx.store.read_marker(_model_marker(kind)):
         fit_quality_models(ctx)
-    return PipelineModel.load(ctx.store.read_marker(_model_marker(kind)))
+    return qm.load_model(ctx.spark, kind, ctx.store.read_marker(_model_marker(kind)))
 
 
 def quality_predictions(ctx: Context, kind: str) -> DataFrame:

@@ -194,7 +194,7 @@ def test_trees_learn_planted_signal(spark):
     assert test.count() == 80
     mean = train.agg(F.avg("label")).collect()[0][0]
     base = test.agg(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).collect()[0][0]
-    forest = qm.fit_quality_model(train, "forest")
+    forest = qm.fit_forest(train)
     err = qm.predict(forest, test).agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).collect()[0][0]
     assert err < base
     top = sorted(qm.feature_importances(forest), key=lambda x: -x[1])[:2]
