@@ -58,6 +58,13 @@ def test_every_training_rating_counts(spark, planted):
         assert rows.filter(F.exists(factors, lambda x: x != 0)).count() == 60
 
 
+def test_fit_stores_no_table_of_users(spark, planted):
+    """Between sweeps only movies' vectors are stored: those of users would take more room than the ratings."""
+    stored = []
+    fit_factors(planted, rank=4, sweeps=1, keep=lambda table: stored.append(table.columns) or table.checkpoint())
+    assert stored == [["movieId", "vector"]] * 2
+
+
 def test_solved_rows_are_least_squares_near_the_last_ones():
     rng = np.random.default_rng(3)
     for n in (2, 9):  # fewer ratings than factors, and more
