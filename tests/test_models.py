@@ -98,6 +98,19 @@ def test_prediction_rules(spark):
     assert got[(2, 10)] == 3.5 and got[(1, 12)] == 3.5
 
 
+def test_predictions_keep_every_pair_in_any_blocks(spark):
+    # a made-up model; the pairs have a repeat, missing ids and a column of their own
+    rows = spark.createDataFrame(
+        [("user", "f", u, 0.1 * u, [1.0, 0.5 * u]) for u in range(4)] + [("item", None, 10 + i, -0.1, [0.25 * i, 0.5]) for i in range(3)]
+        + [("global", None, None, 3.0, None)], cf.MODEL_SCHEMA)
+    pairs = spark.createDataFrame([(True, "f", 1, 10), (False, "f", 1, 10), (None, "f", 3, 12), (True, "f", None, 11), (True, "f", 2, None),
+                                   (True, "g", 1, 10)], "relevant boolean, feed string, userId long, movieId long")
+    got = [sorted(map(str, cf.predict_ratings(pairs, cf.FactorModel(rows), block_pairs=n, block_users=n).collect())) for n in (1, 1000)]
+    assert got[0] == got[1] and len(got[0]) == 6
+    values = sorted(r.prediction for r in cf.predict_ratings(pairs, cf.FactorModel(rows)).collect())
+    assert values == pytest.approx([3.0, 3.0, 3.0, 3.25, 3.25, 4.45])
+
+
 def _brute_scores(users, items, mu):
     out = {}
     for u in users.itertuples():
