@@ -200,6 +200,14 @@ def test_item_neighbors_match_brute_force(spark):
         assert got[key][0] == n and got[key][1] == pytest.approx(s)
 
 
+def test_ratings_go_only_to_blocks_with_a_movie_of_their_rater(spark):
+    # made-up ratings: 50 raters with two movies each, in 40 blocks of movies
+    df = spark.createDataFrame([("f", u, m, 3.0) for u in range(50) for m in (u, u + 1)], "feed string, userId long, movieId long, rating double")
+    lists = cf.rated_lists(df, 40, 2).collect()
+    assert len(lists) <= 100 and sum(len(r["_m"]) for r in lists) <= 150
+    assert cf.item_neighbors(df, item_block_rows=1).count() == 50
+
+
 def test_trees_learn_planted_signal(spark):
     """Made-up feature rows: the label depends on runtime and year only."""
     rng = np.random.default_rng(11)
