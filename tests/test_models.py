@@ -1,5 +1,8 @@
 """Models on planted data, and blocked scorers against brute force."""
 
+import tracemalloc
+import types
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -227,3 +230,23 @@ def test_trees_learn_planted_signal(spark):
     assert err < base
     top = sorted(qm.feature_importances(forest), key=lambda x: -x[1])[:2]
     assert {f for f, _ in top} == {"runtime", "year"}
+
+
+def test_ranking_many_items_takes_little_memory(spark):
+    """Made-up factors: a few users rank 60,000 items, many of them with equal scores."""
+    rng = np.random.default_rng(8)
+    n = 60_000
+    q = rng.normal(0, 0.3, (n, 8)).round(1)
+    items = pd.DataFrame({"item": np.arange(n), "b_i": rng.normal(0, 0.5, n).round(1), "q": list(q)})
+    p = rng.normal(0, 0.3, (200, 8)).round(1)
+    users = pd.DataFrame({"feed": "a", "userId": np.arange(200), "b_u": rng.normal(0, 0.5, 200).round(1), "p": list(p)})
+    arrays = cf._item_arrays(items, 3.5, 8, "mf", (0.0, 0.0, 0.0))
+    tracemalloc.start()
+    got = pd.concat(cf._broadcast_score_fn(types.SimpleNamespace(value=arrays), 10, 8)([users]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20  # all scores of the users take 96 MB
+    scores = np.round(np.clip(3.5 + users.b_u.to_numpy()[:, None] + items.b_i.to_numpy() + p @ q.T, 0.5, 5), 9)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert got["item"].to_numpy().reshape(200, 10).tolist() == best.tolist()
+    assert got["rank"].tolist() == list(range(1, 11)) * 200
