@@ -250,3 +250,9 @@ def test_ranking_many_items_takes_little_memory(spark):
     best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
     assert got["item"].to_numpy().reshape(200, 10).tolist() == best.tolist()
     assert got["rank"].tolist() == list(range(1, 11)) * 200
+
+
+def test_factors_are_kept_in_single_precision(spark):
+    # made-up ratings
+    df = spark.createDataFrame([("f", 1, 1, 4.0), ("f", 2, 1, 3.0), ("f", 2, 2, 5.0)], "feed string, userId long, movieId long, rating double")
+    assert dict(fit_factors(df, rank=2, sweeps=1).dtypes)["factors"] == "array<float>"
