@@ -256,3 +256,11 @@ def test_factors_are_kept_in_single_precision(spark):
     # made-up ratings
     df = spark.createDataFrame([("f", 1, 1, 4.0), ("f", 2, 1, 3.0), ("f", 2, 2, 5.0)], "feed string, userId long, movieId long, rating double")
     assert dict(fit_factors(df, rank=2, sweeps=1).dtypes)["factors"] == "array<float>"
+
+
+def test_model_of_one_feed_holds_no_other_users(spark):
+    # made-up model rows
+    rows = [("user", "app", 1, 0.1, [1.0]), ("user", "f", 1, 0.2, [2.0]), ("item", None, 5, 0.3, [3.0]), ("global", None, None, 3.5, None)]
+    model = cf.FactorModel(spark.createDataFrame(rows, cf.MODEL_SCHEMA)).of_feed("app")
+    assert [(u.feed, u.b_u) for u in model.users().collect()] == [("app", 0.1)]
+    assert model.items().count() == 1 and model.mu().first().mu == 3.5
