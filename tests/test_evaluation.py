@@ -16,6 +16,48 @@ def shuffles(df, *keys):
     return sum([part.split("#")[0].strip() for part in line.split(",")[:len(keys)]] == list(keys) for line in lines)
 
 
+def test_candidates_are_drawn_from_one_list_per_user(spark):
+    # made-up ratings: user 1 rated nearly all of the 30 movies, user 2 few, user 3 liked no test movie
+    train = spark.createDataFrame([("f", 1, m, 4.0) for m in range(25)] + [("f", 2, 3, 4.0), ("f", 3, 4, 2.0)], RATED)
+    test = spark.createDataFrame([("f", 1, 25, 5.0), ("f", 1, 26, 4.0), ("f", 2, 5, 3.5), ("f", 2, 6, 1.0), ("f", 3, 7, 1.0)], RATED)
+    movies = spark.createDataFrame([(m, m) for m in range(30)], "movieId long, idx long")
+    stored = []
+    got = ev.evaluation_candidates(train, test, movies, materialize=lambda df: stored.append(df) or df).collect()
+    assert len(stored) == 1
+    chosen = {u: {r.movieId for r in got if r.userId == u and not r.relevant} for u in (1, 2, 3)}
+    assert {(r.userId, r.movieId) for r in got if r.relevant} == {(1, 25), (1, 26), (2, 5)}
+    assert chosen[1] == {27, 28, 29} and len(chosen[2]) == 4 and not chosen[2] & {3, 5} and not chosen[3]
+
+
+def _scored(spark):
+    """Made-up signals with many ties: 40 users with 12 candidates each, the last ten without a relevant one."""
+    rng = np.random.default_rng(4)
+    rows = [("f", u, m, bool(m < 2 and u < 30), *(float(x) for x in rng.integers(1, 4, 3))) for u in range(40) for m in rng.permutation(12).tolist()]
+    return rows, spark.createDataFrame(rows, "feed string, userId long, movieId long, relevant boolean, weighted double, mf double, ensemble double")
+
+
+def _hits(rows, score):
+    best = {u: sorted((-score(r), r[2], r[3]) for r in rows if r[1] == u)[:4] for u in range(40)}
+    return sum(any(relevant for _, _, relevant in b) for b in best.values())
+
+
+def test_hit_rate_ranks_each_user_once(spark):
+    rows, df = _scored(spark)
+    rate = ev.hit_rate(df, "mf")
+    assert rate.first().asDict() == {"users": 30, "hits": _hits(rows, lambda r: r[5]), "hit_rate": _hits(rows, lambda r: r[5]) / 30}
+    assert shuffles(rate, "feed", "userId") == 1
+
+
+def test_all_blend_points_share_one_shuffle(spark):
+    rows, df = _scored(spark)
+    rates = ev.tune_blend_weights(df)
+    got = {(r.wc, r.wsv): r.hit_rate for r in rates.collect()}
+    assert len(got) == 37
+    for wc, ws, we in ev.weight_grid():
+        assert got[(wc, ws)] == _hits(rows, lambda r: round(wc * r[4] + ws * 2.0 * r[5] + we * r[6], 9)) / 30
+    assert shuffles(rates, "wc", "wsv", "feed", "userId") == 0
+
+
 def test_fused_lists_are_dealt_once_by_request(spark):
     # made-up lists
     content = spark.createDataFrame([("r", 1, 0.9), ("r", 2, 0.5)], "request string, item_id long, score double")
