@@ -61,3 +61,13 @@ def test_summary_line(spark):
     from cinesift.functions.text import first_sentence
     df = spark.createDataFrame([("Dr. Vale returns.",), ("Short",)], "o string")
     assert [r[0] for r in df.select(first_sentence(F.col("o"))).collect()] == ["Dr.", "No description."]
+
+
+def test_ratings_summary_does_not_multiply_ratings(spark):
+    # made-up ratings: user 1 is in both feeds and so is movie 5
+    df = spark.createDataFrame([("a", 1, 5, 4.0), ("a", 1, 6, 2.0), ("b", 1, 5, 3.0), ("b", 2, 5, 5.0)],
+                               "feed string, userId long, movieId long, rating double")
+    got = an.ratings_summary(df)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 2, 1, 2, 2.0, 4.0), ("all", 4, 3, 2, 2.0, 5.0), ("b", 2, 2, 1, 3.0, 5.0)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "rating" not in "".join(line for line in plan.splitlines() if "Expand" in line)
