@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from cinesift.functions.draws import drawn_number, uniform
 from cinesift.operators.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 
 SCHEMA = "id long, a double, b double, label double"
@@ -40,6 +41,27 @@ def test_saved_model_predicts_the_same_and_odd_rows_are_taken(spark, stored, tmp
     assert first[5] > 0.7 > 0.3 > first[8]
 
 
+def test_rows_are_stored_once_and_not_for_every_round(spark, stored):
+    tables = []
+
+    def counted(df):
+        tables.append(df)
+        return stored(df)
+
+    # More rounds than are kept apart from the gradients, so that they are brought up to date in between.
+    rows = [(i, float(i % 7), float(i % 5), float(i % 7 > 3) + i % 5) for i in range(200)]
+    settings = BoostingSettings(rounds=23, depth=2, learning_rate=0.3, patience=23)
+    df = spark.createDataFrame(rows, SCHEMA)
+    model = fit_boosted_trees(df, "id", ["a", "b"], "label", settings, counted)
+    assert len(tables) == 1 and len(model.trees) > 20
+    assert all(abs(r["prediction"] - r["label"]) < 0.05 for r in model.transform(df).collect())
+
+
+def test_numbers_drawn_in_tasks_are_those_of_the_column(spark):
+    df = spark.range(50).select("id", uniform(7, "round-3", "id").alias("u"))
+    assert all(drawn_number(7, "round-3", str(r["id"])) == r["u"] for r in df.collect())
+
+
 def test_empty_table_gives_a_model_that_predicts_zero(spark, stored):
     empty = spark.createDataFrame([], SCHEMA)
     model = fit_boosted_trees(empty, "id", ["a", "b"], "label", BoostingSettings(), stored)
