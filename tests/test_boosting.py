@@ -6,6 +6,7 @@ import pytest
 
 from cinesift.functions.draws import drawn_number, uniform
 from cinesift.operators.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
+from cinesift.operators.quality import spread
 
 SCHEMA = "id long, a double, b double, label double"
 
@@ -62,6 +63,10 @@ def test_numbers_drawn_in_tasks_are_those_of_the_column(spark):
     assert all(drawn_number(7, "round-3", str(r["id"])) == r["u"] for r in df.collect())
 
 
+def test_more_training_rows_go_to_more_tasks(spark):
+    assert [spread(spark.range(n).coalesce(1), 100).rdd.getNumPartitions() for n in (0, 100, 1000)] == [1, 1, 10]
+
+
 def test_empty_table_gives_a_model_that_predicts_zero(spark, stored):
     empty = spark.createDataFrame([], SCHEMA)
     model = fit_boosted_trees(empty, "id", ["a", "b"], "label", BoostingSettings(), stored)
