@@ -86,6 +86,16 @@ def test_spread_rows_give_the_same_model(spark, planted):
     assert np.allclose([[r.bias, *(r.factors or [0] * 4)] for r in whole], [[r.bias, *(r.factors or [0] * 4)] for r in spread], atol=1e-4)
 
 
+def test_movies_moved_in_parts_give_the_same_model(spark, planted, monkeypatch):
+    """However many tasks move the movies, even if some of them get none, each uses the sums of all ratings."""
+    few, fitted = planted.filter("userId < 40 and movieId < 12"), []
+    for size in (1000, 1):
+        monkeypatch.setattr("cinesift.operators.factors.BLOCK_MOVIES", size)
+        rows = fit_factors(few, rank=4, sweeps=2).filter("side = 'item'").orderBy("id").collect()
+        fitted.append([[r.id, r.bias, *r.factors] for r in rows])
+    assert len(fitted[0]) == 12 and np.allclose(*fitted, atol=1e-4)
+
+
 def test_prediction_rules(spark):
     # a made-up two-factor model for the test
     rows = spark.createDataFrame(
