@@ -1,7 +1,6 @@
 from cinesift.operators.cleaning import clean_credits
 
 
-
 def test_each_credit_list_is_parsed_once(spark, capsys):
     """Parsing takes most of the time; all columns come from one result."""
     # made-up credits; the second row's cast is broken text
